@@ -13,6 +13,7 @@ from collections.abc import Mapping
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storefront.functions.segments import ratio
 
@@ -54,7 +55,7 @@ def arm_value(key: str, arm: str, value: str) -> Column:
     return F.max(F.when(F.col(key) == arm, F.col(value)))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def normal_two_sided_p(z: pd.Series) -> pd.Series:
     """P(|Z| >= |z|) for a standard normal Z."""
     return z.map(lambda v: None if v is None or pd.isna(v) else math.erfc(abs(v) / math.sqrt(2.0)))

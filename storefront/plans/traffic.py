@@ -266,9 +266,10 @@ def funnel_flags(
     return funnels.step_flags(cohort, store.pageviews, FUNNEL_STEPS)
 
 
-_SEGMENT = funnels.segment_of(
-    [("saw_home_page", "saw_homepage"), ("saw_lander_page", "saw_landerpage")], "check logic"
-)
+def _segment():
+    return funnels.segment_of(
+        [("saw_home_page", "saw_homepage"), ("saw_lander_page", "saw_landerpage")], "check logic"
+    )
 _COUNTS = {
     "to_products": "product_madeit",
     "to_fuzzy": "fuzzy_madeit",
@@ -280,11 +281,11 @@ _COUNTS = {
 
 
 def funnel_counts(store: Store, **cohort) -> DataFrame:
-    return funnels.step_counts(funnel_flags(store, **cohort), _SEGMENT, _COUNTS)
+    return funnels.step_counts(funnel_flags(store, **cohort), _segment(), _COUNTS)
 
 
 def funnel_click_rates(store: Store, **cohort) -> DataFrame:
-    counts = funnels.step_counts(funnel_flags(store, **cohort), _SEGMENT, _COUNTS, with_total=True)
+    counts = funnels.step_counts(funnel_flags(store, **cohort), _segment(), _COUNTS, with_total=True)
     return funnels.step_rates(
         counts,
         [
