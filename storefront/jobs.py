@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.plans import growth, traffic
+from storefront.plans import audience, growth, store_checks, traffic
+from storefront.runtime import run_dir
 from storefront.sources.store import load_store
 
 
@@ -167,3 +168,32 @@ def orders_since_launch(spark: SparkSession, location: str) -> DataFrame:
 
 def cross_sell_matrix(spark: SparkSession, location: str) -> DataFrame:
     return growth.cross_sell_matrix(load_store(spark, location))
+
+
+def table_inventory(spark: SparkSession, location: str) -> DataFrame:
+    return store_checks.table_inventory(load_store(spark, location))
+
+
+def key_violations(spark: SparkSession, location: str) -> DataFrame:
+    return store_checks.key_violations(load_store(spark, location))
+
+
+def monthly_landing_page_conversion(spark: SparkSession, location: str) -> DataFrame:
+    return audience.monthly_landing_page_conversion(load_store(spark, location))
+
+
+def page_transition_counts(spark: SparkSession, location: str) -> DataFrame:
+    return audience.page_transition_counts(load_store(spark, location))
+
+
+def approx_monthly_visitors(spark: SparkSession, location: str) -> DataFrame:
+    return audience.approx_monthly_visitors(load_store(spark, location))
+
+
+def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return audience.approx_order_value_quantiles(load_store(spark, location))
+
+
+def session_facts(spark: SparkSession, location: str) -> DataFrame:
+    """Write the session-facts table to a new run folder and return it as read back."""
+    return store_checks.write_session_facts(load_store(spark, location), run_dir(spark, "session_facts"))
