@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storefront.plans import audience, growth, store_checks, traffic
 from storefront.runtime import run_dir
-from storefront.sources.store import load_store
+from storefront.sources.ingest import ingest_table
+from storefront.sources.store import load_store, table_path
+from storefront.streaming import jobs as streams
 
 
 def traffic_sources(spark: SparkSession, location: str) -> DataFrame:
@@ -197,3 +199,63 @@ def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFram
 def session_facts(spark: SparkSession, location: str) -> DataFrame:
     """Write the session-facts table to a new run folder and return it as read back."""
     return store_checks.write_session_facts(load_store(spark, location), run_dir(spark, "session_facts"))
+
+
+def ingest_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """Clean website_sessions into a new run folder; quarantined rows go beside it."""
+    out = run_dir(spark, "ingest_sessions")
+    return ingest_table(spark, table_path(location, "website_sessions"), "website_sessions", out + "/table", out + "/quarantine").clean
+
+
+def ingest_pageviews(spark: SparkSession, location: str) -> DataFrame:
+    """Clean website_pageviews into a new run folder; quarantined rows go beside it."""
+    out = run_dir(spark, "ingest_pageviews")
+    return ingest_table(spark, table_path(location, "website_pageviews"), "website_pageviews", out + "/table", out + "/quarantine").clean
+
+
+def ingest_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Clean store_orders into a new run folder; quarantined rows go beside it."""
+    out = run_dir(spark, "ingest_orders")
+    return ingest_table(spark, table_path(location, "store_orders"), "store_orders", out + "/table", out + "/quarantine").clean
+
+
+def ingest_order_items(spark: SparkSession, location: str) -> DataFrame:
+    """Clean order_items into a new run folder; quarantined rows go beside it."""
+    out = run_dir(spark, "ingest_order_items")
+    return ingest_table(spark, table_path(location, "order_items"), "order_items", out + "/table", out + "/quarantine").clean
+
+
+def stream_pageviews_ingest(spark: SparkSession, location: str) -> DataFrame:
+    out = run_dir(spark, "stream_pageviews_ingest")
+    return streams.ingest_pageviews(spark, table_path(location, "website_pageviews"), out + "/table", out + "/checkpoint")
+
+
+def stream_daily_source_sessions(spark: SparkSession, location: str) -> DataFrame:
+    out = run_dir(spark, "stream_daily_source_sessions")
+    return streams.daily_source_sessions(spark, table_path(location, "website_sessions"), out + "/table", out + "/checkpoint")
+
+
+def stream_hourly_revenue(spark: SparkSession, location: str) -> DataFrame:
+    out = run_dir(spark, "stream_hourly_revenue")
+    return streams.hourly_revenue(spark, table_path(location, "store_orders"), out + "/table", out + "/checkpoint")
+
+
+def stream_daily_page_views(spark: SparkSession, location: str) -> DataFrame:
+    out = run_dir(spark, "stream_daily_page_views")
+    return streams.daily_page_views(spark, table_path(location, "website_pageviews"), out + "/table", out + "/checkpoint")
+
+
+def upsert_orders(spark: SparkSession, location: str) -> DataFrame:
+    out = run_dir(spark, "upsert_orders")
+    return streams.upsert_orders(spark, table_path(location, "store_orders"), out + "/table", out + "/checkpoint")
+
+
+def stream_session_order_match(spark: SparkSession, location: str) -> DataFrame:
+    out = run_dir(spark, "stream_session_order_match")
+    return streams.session_order_match(
+        spark,
+        table_path(location, "website_sessions"),
+        table_path(location, "store_orders"),
+        out + "/table",
+        out + "/checkpoint",
+    )
