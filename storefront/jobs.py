@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.plans import audience, growth, store_checks, traffic
+from storefront.plans import audience, growth, reports, store_checks, traffic
 from storefront.runtime import run_dir
 from storefront.sources.ingest import ingest_table
 from storefront.sources.store import load_store, table_path
@@ -259,3 +259,13 @@ def stream_session_order_match(spark: SparkSession, location: str) -> DataFrame:
         out + "/table",
         out + "/checkpoint",
     )
+
+
+def traffic_analysis_report(spark: SparkSession, location: str) -> DataFrame:
+    """Write every traffic-script report to its own folder in a new run folder."""
+    return reports.traffic_analysis_report(load_store(spark, location), run_dir(spark, "traffic_analysis_report"))
+
+
+def growth_analysis_report(spark: SparkSession, location: str) -> DataFrame:
+    """Write every growth-script report to its own folder in a new run folder."""
+    return reports.growth_analysis_report(load_store(spark, location), run_dir(spark, "growth_analysis_report"))
