@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.plans import audience, growth, reports, store_checks, traffic
+from storefront.plans import audience, growth, modeling, reports, store_checks, traffic
 from storefront.runtime import run_dir
 from storefront.sources.ingest import ingest_table
 from storefront.sources.store import load_store, table_path
@@ -269,3 +269,19 @@ def traffic_analysis_report(spark: SparkSession, location: str) -> DataFrame:
 def growth_analysis_report(spark: SparkSession, location: str) -> DataFrame:
     """Write every growth-script report to its own folder in a new run folder."""
     return reports.growth_analysis_report(load_store(spark, location), run_dir(spark, "growth_analysis_report"))
+
+
+def conversion_propensity_model(spark: SparkSession, location: str) -> DataFrame:
+    return modeling.conversion_propensity_model(load_store(spark, location))
+
+
+def monthly_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return modeling.monthly_revenue_forecast(load_store(spark, location))
+
+
+def channel_removal_attribution(spark: SparkSession, location: str) -> DataFrame:
+    return modeling.channel_removal_attribution(load_store(spark, location))
+
+
+def billing_lift_interval(spark: SparkSession, location: str) -> DataFrame:
+    return modeling.billing_lift_interval(load_store(spark, location))
