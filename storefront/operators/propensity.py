@@ -27,6 +27,19 @@ def _text(col: str) -> F.Column:
     return F.coalesce(F.col(col), F.lit("(none)"))
 
 
+def page_path(col: str) -> F.Column:
+    """URL reduced to its lower-case path: no query, fragment, blanks or trailing slash.
+
+    Tracking queries make nearly every URL unique; the path keeps one category per page.
+    """
+    path = F.lower(F.trim(F.regexp_replace(F.col(col), r"[?#].*$", "")))
+    return F.when(path == "/", path).otherwise(F.regexp_replace(path, r"/+$", ""))
+
+
+def referrer_host(col: str) -> F.Column:
+    return F.regexp_extract(F.lower(F.col(col)), r"^(?:[a-z][a-z0-9+.-]*://)?([^/?#:]+)", 1)
+
+
 def session_features(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per session: id, time, categorical features, repeat flag and 0/1 label."""
     landing = first_views(pageviews).select("website_session_id", "landing_page")
@@ -34,7 +47,7 @@ def session_features(sessions: DataFrame, pageviews: DataFrame, orders: DataFram
     referrer = (
         F.when(F.col("http_referer").isNull(), "(none)")
         .when(F.col("http_referer") == "", "(empty)")
-        .otherwise(F.col("http_referer"))
+        .otherwise(referrer_host("http_referer"))
     )
     return (
         sessions.join(landing, "website_session_id", "left")
@@ -46,7 +59,7 @@ def session_features(sessions: DataFrame, pageviews: DataFrame, orders: DataFram
             _text("utm_campaign").alias("campaign"),
             referrer.alias("referrer"),
             _text("device_type").alias("device"),
-            _text("landing_page").alias("landing"),
+            F.coalesce(page_path("landing_page"), F.lit("(none)")).alias("landing"),
             F.hour("created_at").cast("string").alias("hour"),
             F.dayofweek("created_at").cast("string").alias("weekday"),
             F.coalesce(F.col("is_repeat_session"), F.lit(0)).cast("double").alias("repeat"),

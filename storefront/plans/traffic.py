@@ -314,7 +314,7 @@ def billing_views(
             & (F.col("created_at") < seg.at(before))
         )
         .select(F.col("pageview_url").alias("billing_version"), "website_session_id", "website_pageview_id")
-        .dropDuplicates(["website_pageview_id"])
+        .distinct()
         .groupBy("billing_version", "website_session_id")
         .agg(F.count(F.lit(1)).alias("views"))
     )
