@@ -285,3 +285,11 @@ def channel_removal_attribution(spark: SparkSession, location: str) -> DataFrame
 
 def billing_lift_interval(spark: SparkSession, location: str) -> DataFrame:
     return modeling.billing_lift_interval(load_store(spark, location))
+
+
+def landing_page_bounce_rates(spark: SparkSession, location: str) -> DataFrame:
+    return audience.landing_page_bounce_rates(load_store(spark, location))
+
+
+def repeat_session_conversion(spark: SparkSession, location: str) -> DataFrame:
+    return audience.repeat_session_conversion(load_store(spark, location))

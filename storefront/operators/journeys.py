@@ -24,6 +24,18 @@ def first_views(pageviews: DataFrame, min_id: Column | None = None) -> DataFrame
     )
 
 
+def session_entries(pageviews: DataFrame) -> DataFrame:
+    """Per session: landing page and whether it bounced (left after one distinct view).
+
+    Resent copies share their view id, so one distinct view means lowest id = highest id.
+    Columns: ``website_session_id, landing_page, bounced``.
+    """
+    return pageviews.groupBy("website_session_id").agg(
+        F.min_by("pageview_url", "website_pageview_id").alias("landing_page"),
+        (F.min("website_pageview_id") == F.max("website_pageview_id")).alias("bounced"),
+    )
+
+
 def last_view_ids(pageviews: DataFrame) -> DataFrame:
     """Per session, its highest view id: ``website_session_id, max_pv_id``."""
     return pageviews.groupBy("website_session_id").agg(F.max("website_pageview_id").alias("max_pv_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions import segments as seg
 from storefront.operators import journeys, trends
-from storefront.operators.facts import order_totals
+from storefront.operators.facts import order_totals, session_facts
 from storefront.operators.products import distinct_orders
 from storefront.sources.store import Store
 
@@ -65,3 +65,35 @@ def approx_order_value_quantiles(store: Store, accuracy: int = 10000) -> DataFra
         F.col("_q")[0].cast("double").alias("median_order_value"),
         F.col("_q")[1].cast("double").alias("p90_order_value"),
     ).orderBy("yr", "quarter")
+
+
+def landing_page_bounce_rates(store: Store) -> DataFrame:
+    """Per month of session start and landing page: sessions, bounced sessions, bounce rate.
+
+    A bounce is a session with a single distinct view. Sessions without views are left
+    out; views of sessions not in the sessions table are ignored.
+    """
+    entries = journeys.session_entries(store.pageviews)
+    facts = store.sessions.select("website_session_id", "created_at").join(entries, "website_session_id", "inner")
+    keys = seg.period_columns("month") + [F.col("landing_page")]
+    return trends.grouped(
+        facts,
+        keys,
+        {"sessions": trends.sessions_in(), "bounced_sessions": trends.sessions_in(F.col("bounced"))},
+        {"bounce_rate": seg.ratio(F.col("bounced_sessions"), F.col("sessions"))},
+    )
+
+
+def repeat_session_conversion(store: Store) -> DataFrame:
+    """Per month: sessions, orders, conversion and revenue per session of new and repeat sessions."""
+    facts = session_facts(store.sessions, store.orders, extra=("is_repeat_session",))
+    keys = seg.period_columns("month") + [F.col("is_repeat_session")]
+    return trends.grouped(
+        facts,
+        keys,
+        {"sessions": trends.sessions_in(), "orders": trends.orders_in(), "revenue": trends.revenue_in()},
+        {
+            "conv_rate": seg.ratio(F.col("orders"), F.col("sessions")),
+            "revenue_per_session": seg.ratio(F.col("revenue"), F.col("sessions")),
+        },
+    )

@@ -22,6 +22,9 @@ ORDERED = {
     "monthly_product_margin",
     "monthly_primary_product_sales",
     "product_page_clickthrough",
+    "monthly_landing_page_conversion",
+    "landing_page_bounce_rates",
+    "repeat_session_conversion",
 }
 
 
