@@ -24,13 +24,11 @@ def order_totals(orders: DataFrame) -> DataFrame:
     """Per session: ``n_orders`` distinct orders and ``revenue`` over those orders.
 
     Resent orders are identical rows, so keeping one row per (session, order) is exact.
-    Both steps run after a single shuffle on the session id.
+    Both steps are partial aggregates: copies of one order fold on the map side, and the
+    first shuffle is keyed by (session, order), so a session with a huge number of orders
+    is spread over many tasks before its totals are combined.
     """
-    per_order = (
-        orders.select("website_session_id", "order_id", "price_usd")
-        .repartition("website_session_id")
-        .dropDuplicates(["website_session_id", "order_id"])
-    )
+    per_order = orders.groupBy("website_session_id", "order_id").agg(F.max("price_usd").alias("price_usd"))
     return per_order.groupBy("website_session_id").agg(
         F.count("order_id").alias("n_orders"),
         F.sum("price_usd").alias("revenue"),

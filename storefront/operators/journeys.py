@@ -65,13 +65,13 @@ def transitions(pageviews: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     Columns: ``website_session_id, from_url, to_url``. Views are windowed per session and
     id bucket (``id div bucket_size``), so no window group exceeds ``bucket_size`` distinct
     views however long the session. Pairs that cross a bucket boundary are recovered from
-    the first and last view of each bucket. Resent copies share an id and are skipped.
+    the first and last view of each bucket. Resent copies are folded first by a partial
+    aggregate, so even a view resent millions of times adds one row to its window group.
     """
-    views = pageviews.select(
-        "website_session_id",
-        "website_pageview_id",
-        "pageview_url",
-        F.floor(F.col("website_pageview_id") / F.lit(bucket_size)).alias("bucket"),
+    views = (
+        pageviews.select("website_session_id", "website_pageview_id", "pageview_url")
+        .distinct()
+        .withColumn("bucket", F.floor(F.col("website_pageview_id") / F.lit(bucket_size)))
     )
     w = Window.partitionBy("website_session_id", "bucket").orderBy("website_pageview_id")
     inner = (
@@ -82,7 +82,7 @@ def transitions(pageviews: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
             F.lead("website_pageview_id").over(w).alias("next_id"),
             F.lead("pageview_url").over(w).alias("to_url"),
         )
-        .where(F.col("next_id").isNotNull() & (F.col("next_id") != F.col("website_pageview_id")))
+        .where(F.col("next_id").isNotNull())
         .select("website_session_id", "from_url", "to_url")
     )
     edges = views.groupBy("website_session_id", "bucket").agg(
