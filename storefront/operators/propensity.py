@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from storefront.functions.segments import at
 from storefront.operators.facts import order_totals
 from storefront.operators.journeys import first_views
+from storefront.runtime import ensure_checkpoint_dir
 
 CATEGORICAL = ["source", "campaign", "referrer", "device", "landing", "hour", "weekday"]
 
@@ -68,7 +69,7 @@ def session_features(sessions: DataFrame, pageviews: DataFrame, orders: DataFram
     )
 
 
-def _pipeline(reg: float) -> Pipeline:
+def _pipeline(reg: float, max_iter: int) -> Pipeline:
     indexed = [f"{c}_ix" for c in CATEGORICAL]
     onehot = [f"{c}_oh" for c in CATEGORICAL]
     return Pipeline(
@@ -76,17 +77,24 @@ def _pipeline(reg: float) -> Pipeline:
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
             VectorAssembler(inputCols=onehot + ["repeat"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg),
+            LogisticRegression(
+                featuresCol="features", labelCol="label", weightCol="weight", regParam=reg, maxIter=max_iter, tol=1e-5
+            ),
         ]
     )
 
 
-def fit(features: DataFrame, split: str, half_life_days: float = 180.0, reg: float = 0.001) -> PipelineModel:
+def fit(
+    features: DataFrame, split: str, half_life_days: float = 180.0, reg: float = 0.001, max_iter: int = 15
+) -> PipelineModel:
     """Fit on sessions before ``split``; a session ``d`` days older weighs 2^(-d/half_life)."""
     train = features.where(F.col("created_at") < at(split))
     age_days = F.datediff(F.to_date(at(split)), F.to_date("created_at"))
     weighted = train.withColumn("weight", F.pow(F.lit(2.0), -age_days / F.lit(half_life_days)))
-    return _pipeline(reg).fit(weighted)
+    # Fitting passes over the data several times; cut the lineage once so the joins that
+    # build the features run once, and the passes read the materialised rows.
+    ensure_checkpoint_dir(weighted.sparkSession)
+    return _pipeline(reg, max_iter).fit(weighted.checkpoint(eager=True))
 
 
 def score(model: PipelineModel, features: DataFrame, split: str) -> DataFrame:

@@ -7,8 +7,10 @@ when they were loaded, so files arriving mid-run do not make reports disagree.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from storefront.plans import growth, traffic
 from storefront.sources.store import Store
@@ -53,15 +55,24 @@ GROWTH_ANALYSIS: Mapping[str, Report] = {
 }
 
 
-def run_reports(store: Store, reports: Mapping[str, Report], out_dir: str) -> DataFrame:
-    """Write each report to ``<out_dir>/<name>`` and return ``report, rows`` per report."""
+def write_report(df: DataFrame, path: str) -> int:
+    """Write ``df`` to ``path`` and return its row count, observed during the write."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
+
+
+def run_reports(store: Store, reports: Mapping[str, Report], out_dir: str, parallel: int = 4) -> DataFrame:
+    """Write each report to ``<out_dir>/<name>`` and return ``report, rows`` per report.
+
+    Reports are independent Spark jobs; up to ``parallel`` of them are submitted at once
+    so that small reports do not leave the cluster idle between jobs.
+    """
     spark = store.sessions.sparkSession
-    counts = []
-    for name, report in reports.items():
-        path = f"{out_dir}/{name}"
-        report(store).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "report string, rows bigint")
+    names = list(reports)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(lambda n: write_report(reports[n](store), f"{out_dir}/{n}"), names))
+    return spark.createDataFrame(list(zip(names, rows)), "report string, rows bigint")
 
 
 def traffic_analysis_report(store: Store, out_dir: str) -> DataFrame:
