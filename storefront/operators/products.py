@@ -43,6 +43,19 @@ def product_sales(items: DataFrame, grain: str, products: Mapping[int, str]) ->
     return out.orderBy(*key_names)
 
 
+def product_sales_long(items: DataFrame, grain: str) -> DataFrame:
+    """Per period of the line time and product: revenue and margin, one row per pair sold.
+
+    The long form of :func:`product_sales`, for catalogues too large for a column per product.
+    """
+    keys = period_columns(grain) + [F.col("product_id")]
+    out = distinct_lines(items).groupBy(*keys).agg(
+        F.sum("price_usd").alias("revenue"),
+        F.sum(margin()).alias("margin"),
+    )
+    return out.orderBy(*out.columns[: len(keys)])
+
+
 def primary_product_sales(orders: DataFrame, grain: str) -> DataFrame:
     """Per period of the order time and primary product: orders, revenue and margin."""
     keys = period_columns(grain) + [F.col("primary_product_id")]

@@ -79,14 +79,3 @@ def channel_rates(channels: Mapping[str, Column], rate_fmt: str, grain: str, fac
     }
     return period_report(facts, grain, measures, derived, columns=list(derived))
 
-
-__all__ = [
-    "sessions_in",
-    "orders_in",
-    "revenue_in",
-    "grouped",
-    "period_report",
-    "channel_measures",
-    "channel_rates",
-    "ratio",
-]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions import segments as seg
 from storefront.operators import attribution, forecast, propensity, resampling, trends
 from storefront.operators.facts import session_facts
 from storefront.plans import traffic
@@ -59,11 +58,3 @@ def billing_lift_interval(
     )
     return resampling.bootstrap_mean_difference(units, "/billing", "/billing-2", replicates, confidence, seed)
 
-
-__all__ = [
-    "conversion_propensity_model",
-    "monthly_revenue_forecast",
-    "channel_removal_attribution",
-    "billing_lift_interval",
-    "seg",
-]

@@ -90,6 +90,11 @@ class Store:
     items: DataFrame
     products: DataFrame
 
+    def register_views(self, prefix: str = "") -> None:
+        """Register the tables as temporary views (``<prefix><table name>``) for SQL users."""
+        for name, df in self.tables().items():
+            df.createOrReplaceTempView(f"{prefix}{name}")
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "website_sessions": self.sessions,
