@@ -78,3 +78,72 @@ def merge_batch(batch: DataFrame, base: str, keys: list[str], number: int, order
     previous = latest(spark, base, schema, below=number)
     merged = previous.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming.select(*cols))
     return write_version(merged, base, number)
+
+
+class RangeTable:
+    """A keyed table stored as id-range parts, merged by rewriting only touched ranges.
+
+    Rows live in parts keyed by ``range = key div range_size``. Version ``n`` is a
+    manifest (``<base>/manifest/v=<n>.<tag>``) naming, for every range, the folder that
+    holds its rows. Merging a batch rewrites the ranges its keys fall in and lists the
+    untouched ranges' previous folders unchanged, so when keys rise with time a batch of
+    new rows costs its own size rather than the table's. Versions commit through the
+    manifest's ``_SUCCESS``; replays of a committed version are skipped.
+    """
+
+    def __init__(self, base: str, key: str, schema: T.StructType, range_size: int = 1 << 20):
+        self.base = base.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.range_size = range_size
+
+    def _manifest(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
+        versions = {
+            n: p
+            for n, p in complete_versions(spark, f"{self.base}/manifest").items()
+            if below is None or n < below
+        }
+        if not versions:
+            return None
+        return spark.read.parquet(versions[max(versions)])
+
+    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame:
+        manifest = self._manifest(spark, below)
+        if manifest is None:
+            return spark.createDataFrame([], self.schema)
+        paths = [r.path for r in manifest.select("path").distinct().collect()]
+        return spark.read.schema(self.schema).parquet(*paths).drop("range")
+
+    def merge(self, batch: DataFrame, number: int, order_col: str | None = None) -> bool:
+        """Upsert ``batch`` by key as version ``number``; False if it was committed before."""
+        spark = batch.sparkSession
+        if number in complete_versions(spark, f"{self.base}/manifest"):
+            return False
+        cols = [f.name for f in self.schema.fields]
+        if order_col is None:
+            incoming = batch.select(*cols).dropDuplicates([self.key])
+        else:
+            incoming = (
+                batch.groupBy(self.key)
+                .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_row"))
+                .select("_row.*")
+            )
+        part = F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint")
+        incoming = incoming.withColumn("range", part)
+        touched = [r.range for r in incoming.select("range").distinct().collect()]
+        previous = self._manifest(spark, below=number)
+        old_paths = {} if previous is None else {r.range: r.path for r in previous.collect()}
+        kept = [old_paths[t] for t in touched if t in old_paths]
+        if kept:
+            before = spark.read.schema(self.schema).parquet(*kept).withColumn("range", part)
+            merged = before.join(incoming.select(self.key), self.key, "left_anti").unionByName(incoming)
+        else:
+            merged = incoming
+        data = f"{self.base}/data/v={number:012d}.{uuid.uuid4().hex[:8]}"
+        merged.repartition("range").write.partitionBy("range").parquet(data)
+        entries = dict(old_paths)
+        for t in touched:
+            entries[t] = f"{data}/range={t}"
+        manifest = spark.createDataFrame(sorted(entries.items()), "range bigint, path string")
+        write_version(manifest.coalesce(1), f"{self.base}/manifest", number)
+        return True

@@ -206,14 +206,25 @@ def session_order_match(
 
 
 def upsert_orders(
-    spark: SparkSession, source: str, base: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    base: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    range_size: int = 1 << 20,
 ) -> DataFrame:
-    """Merge the order stream, batch by batch in file order, into a versioned table by order_id."""
+    """Merge the order stream, batch by batch in file order, into a table keyed by order_id.
+
+    The table keeps id-range parts; a batch rewrites only the ranges its ids fall in
+    (see :class:`~storefront.sources.versioned.RangeTable`). Within a batch the row that
+    comes last in file order wins.
+    """
     orders = stream_table(spark, source, "store_orders", files_per_batch)
+    table = versioned.RangeTable(base, "order_id", ORDERS, range_size)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         ordered = batch.withColumn("_pos", F.monotonically_increasing_id())
-        versioned.merge_batch(ordered, base, ["order_id"], batch_id, order_col="_pos")
+        table.merge(ordered, batch_id, order_col="_pos")
 
     query = (
         orders.writeStream.option("checkpointLocation", checkpoint)
@@ -222,4 +233,4 @@ def upsert_orders(
         .start()
     )
     run_to_end(query)
-    return versioned.latest(spark, base, ORDERS)
+    return table.read(spark)

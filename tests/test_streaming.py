@@ -139,10 +139,10 @@ def test_upsert_replaces_and_replays_safely(spark, scratch):
         [_order(2, 2, D(2013, 5, 1), "25.00"), _order(3, 3, D(2013, 5, 2), "30.00")],
     )
     base, ck = scratch + "/t", scratch + "/ck"
-    out = streams.upsert_orders(spark, src, base, ck, files_per_batch=1)
+    out = streams.upsert_orders(spark, src, base, ck, files_per_batch=1, range_size=2)
     got = sorted((r["order_id"], float(r["price_usd"])) for r in out.collect())
     assert got == [(1, 10.0), (2, 25.0), (3, 30.0)]
     first_batch = spark.read.schema(ORDERS).parquet(os.path.join(src, sorted(os.listdir(src))[0]))
-    assert versioned.merge_batch(first_batch, base, ["order_id"], 0) is False
-    restarted = streams.upsert_orders(spark, src, base, ck, files_per_batch=1)
+    assert versioned.RangeTable(base, "order_id", ORDERS, 2).merge(first_batch, 0) is False
+    restarted = streams.upsert_orders(spark, src, base, ck, files_per_batch=1, range_size=2)
     assert sorted((r["order_id"], float(r["price_usd"])) for r in restarted.collect()) == got
