@@ -46,12 +46,22 @@ def latest(spark: SparkSession, base: str, schema: T.StructType, below: int | No
     return spark.read.schema(schema).parquet(versions[max(versions)])
 
 
-def write_version(df: DataFrame, base: str, number: int) -> bool:
-    """Write ``df`` as version ``number`` unless a complete one exists; True if written."""
+def write_version(df: DataFrame, base: str, number: int, written: list[str] | None = None, keep: int = 2) -> bool:
+    """Write ``df`` as version ``number`` unless a complete one exists; True if written.
+
+    ``written`` collects the folders this run has written; once it holds more than
+    ``keep`` of them the oldest are removed. Folders of earlier runs are never touched.
+    """
     spark = df.sparkSession
     if number in complete_versions(spark, base):
         return False
-    df.write.parquet(f"{base}/v={number:012d}.{uuid.uuid4().hex[:8]}")
+    folder = f"{base}/v={number:012d}.{uuid.uuid4().hex[:8]}"
+    df.write.parquet(folder)
+    if written is not None:
+        written.append(folder)
+        jvm, fs = _fs(spark, folder)
+        while len(written) > max(1, keep):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(written.pop(0)), True)
     return True
 
 

@@ -42,10 +42,15 @@ def ingest_pageviews(
 
 
 def _complete_to_versions(agg: DataFrame, base: str, checkpoint: str) -> None:
-    """Write each batch's complete result as a new version of the table at ``base``."""
+    """Write each batch's complete result as a new version of the table at ``base``.
+
+    Each version supersedes the previous one entirely, so only the last two versions this
+    run wrote are kept.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(batch, base, batch_id)
+        versioned.write_version(batch, base, batch_id, written=written)
 
     query = (
         agg.writeStream.outputMode("complete")
