@@ -60,6 +60,10 @@ def landing_page_conversion(spark: SparkSession, location: str) -> DataFrame:
     return traffic.landing_page_conversion(load_store(spark, location))
 
 
+def device_landing_conversion(spark: SparkSession, location: str) -> DataFrame:
+    return traffic.device_landing_conversion(load_store(spark, location))
+
+
 def last_control_session(spark: SparkSession, location: str) -> DataFrame:
     return traffic.last_control_session(load_store(spark, location))
 

@@ -130,13 +130,15 @@ def session_first_pageviews(
     return _landing(store, source, campaign, before, from_id).select("website_session_id", "min_pv_id")
 
 
-def _landing(store: Store, source: str, campaign: str, before: str, from_id: int | None) -> DataFrame:
+def _landing(
+    store: Store, source: str, campaign: str, before: str, from_id: int | None, extra: Sequence[str] = ()
+) -> DataFrame:
     floor = (
         experiment_first_pageview(store).scalar()
         if from_id is None
         else F.lit(from_id).cast("bigint")
     )
-    cohort = _cohort(store, source, campaign, before).select("website_session_id")
+    cohort = _cohort(store, source, campaign, before).select("website_session_id", *extra)
     return cohort.join(journeys.first_views(store.pageviews, floor), "website_session_id", "inner")
 
 
@@ -147,11 +149,13 @@ def session_landing_pages(
     campaign: str = COHORT[1],
     before: str = LANDING_TEST_END,
     from_id: int | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
+    """Test sessions with their landing page, plus any ``extra`` session columns."""
     return (
-        _landing(store, source, campaign, before, from_id)
+        _landing(store, source, campaign, before, from_id, extra)
         .where(F.col("landing_page").isin(list(urls)))
-        .select("website_session_id", "landing_page")
+        .select("website_session_id", "landing_page", *extra)
     )
 
 
@@ -178,6 +182,32 @@ def landing_page_conversion(store: Store, **landing) -> DataFrame:
     )
 
 
+def device_landing_conversion(store: Store, **landing) -> DataFrame:
+    """Landing-page test conversion per device type and landing page.
+
+    Splits the test's sessions by ``device_type`` to show whether the new page's lift
+    holds on mobile as well as desktop. Sessions and orders are counted once each.
+    """
+    per_session = session_landing_pages(store, extra=("device_type",), **landing).join(
+        order_totals(store.orders).select("website_session_id", "n_orders"), "website_session_id", "left"
+    )
+    return (
+        per_session.groupBy("device_type", "landing_page")
+        .agg(
+            F.count(F.lit(1)).alias("count_of_sessions"),
+            F.coalesce(F.sum("n_orders"), F.lit(0)).cast("bigint").alias("count_of_orders"),
+        )
+        .select(
+            "device_type",
+            "landing_page",
+            "count_of_sessions",
+            "count_of_orders",
+            seg.ratio(F.col("count_of_orders"), F.col("count_of_sessions")).alias("cvr"),
+        )
+        .orderBy(F.col("device_type").asc_nulls_first(), "landing_page")
+    )
+
+
 def last_control_session(
     store: Store,
     url: str = "/home",

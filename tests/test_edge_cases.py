@@ -29,6 +29,13 @@ def test_id_floor_applies_before_first_view(spark, shop):
     assert rows(spark, shop, "landing_page_conversion") == [("/lander-1", 2, 1, 0.5)]
 
 
+def test_device_split_keeps_sessions_and_orders_once(spark, shop):
+    assert rows(spark, shop, "device_landing_conversion") == [
+        ("desktop", "/lander-1", 1, 0, 0.0),
+        ("mobile", "/lander-1", 1, 1, 1.0),
+    ]
+
+
 def test_missing_arm_gives_null_value(spark, shop):
     assert rows(spark, shop, "landing_experiment_value") == [(None, 3, None, None)]
     (sig,) = rows(spark, shop, "landing_test_significance")

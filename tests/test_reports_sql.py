@@ -25,6 +25,7 @@ ORDERED = {
     "monthly_landing_page_conversion",
     "landing_page_bounce_rates",
     "repeat_session_conversion",
+    "device_landing_conversion",
 }
 
 
