@@ -98,8 +98,21 @@ def fit(
 
 
 def score(model: PipelineModel, features: DataFrame, split: str) -> DataFrame:
-    """``website_session_id, score`` for sessions at or after ``split``."""
-    later = features.where(F.col("created_at") >= at(split)).withColumn("weight", F.lit(1.0))
-    return model.transform(later).select(
-        "website_session_id", vector_to_array("probability")[1].alias("score")
+    """``website_session_id, score`` for sessions at or after ``split``.
+
+    The feature stages run as fitted; the order probability is then the logistic of the
+    intercept plus the dot product of the fitted coefficients with the feature vector,
+    written as a column expression. Tasks so carry only the coefficients, never the fitted
+    classifier, whose training summary refers to the session and cannot always be
+    serialized.
+    """
+    *prepare, classifier = model.stages
+    later = features.where(F.col("created_at") >= at(split))
+    assembled = PipelineModel(prepare).transform(later)
+    weights = F.array(*[F.lit(float(w)) for w in classifier.coefficients.toArray()])
+    margin = F.aggregate(
+        F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
+        F.lit(float(classifier.intercept)),
+        lambda total, term: total + term,
     )
+    return assembled.select("website_session_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("score"))

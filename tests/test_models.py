@@ -5,13 +5,15 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from storefront import jobs
+from storefront.operators import propensity
 from storefront.operators.facts import session_facts
 from storefront.operators.propensity import session_features
-from storefront.plans import audience, modeling, sql, traffic
+from storefront.plans import audience, modeling, reports, sql, traffic
 from storefront.sources.store import load_store
 from tests.compare import duckdb_result, rows_of, same_rows
 from tests.conftest import data_dir
@@ -86,6 +88,25 @@ def test_propensity_ranks_and_calibrates(spark, store):
     assert joined.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
 
 
+def test_scores_are_the_logistic_of_the_fitted_margin(spark, store):
+    features = session_features(store.sessions, store.pageviews, store.orders)
+    model = propensity.fit(features, "2014-09-01")
+    *prepare, classifier = model.stages
+    later = features.where(F.col("created_at") >= F.lit("2014-09-01").cast("timestamp_ntz"))
+    vectors = PipelineModel(prepare).transform(later).select("website_session_id", "features").collect()
+    want = {r[0]: 1.0 / (1.0 + math.exp(-(classifier.coefficients.dot(r[1]) + classifier.intercept))) for r in vectors}
+    got = dict(propensity.score(model, features, "2014-09-01").collect())
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_scoring_works_after_an_observed_write(spark, store, scratch):
+    written = reports.run_reports(store, {"products": lambda shop: shop.products}, scratch)
+    assert written.collect() == [("products", store.products.count())]
+    low, high = modeling.conversion_propensity_model(store).agg(F.min("score"), F.max("score")).first()
+    assert 0.0 <= low <= high <= 1.0
+
+
 def test_forecast_matches_least_squares(spark, store):
     got = modeling.monthly_revenue_forecast(store, horizon=3, history=12).collect()
     facts = session_facts(store.sessions, store.orders)
