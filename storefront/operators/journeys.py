@@ -64,9 +64,11 @@ def transitions(pageviews: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
 
     Columns: ``website_session_id, from_url, to_url``. Views are windowed per session and
     id bucket (``id div bucket_size``), so no window group exceeds ``bucket_size`` distinct
-    views however long the session. Pairs that cross a bucket boundary are recovered from
-    the first and last view of each bucket. Resent copies are folded first by a partial
-    aggregate, so even a view resent millions of times adds one row to its window group.
+    views however long the session. The same window pass marks the first and last view of
+    each bucket; ordered by id within the session, each bucket's last view is followed by
+    the next bucket's first, which recovers the pairs that cross a bucket boundary from at
+    most two rows per bucket. Resent copies are folded first by a partial aggregate, so
+    even a view resent millions of times adds one row to its window group.
     """
     views = (
         pageviews.select("website_session_id", "website_pageview_id", "pageview_url")
@@ -74,30 +76,26 @@ def transitions(pageviews: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
         .withColumn("bucket", F.floor(F.col("website_pageview_id") / F.lit(bucket_size)))
     )
     w = Window.partitionBy("website_session_id", "bucket").orderBy("website_pageview_id")
-    inner = (
-        views.select(
-            "website_session_id",
-            "website_pageview_id",
-            F.col("pageview_url").alias("from_url"),
-            F.lead("website_pageview_id").over(w).alias("next_id"),
-            F.lead("pageview_url").over(w).alias("to_url"),
-        )
-        .where(F.col("next_id").isNotNull())
-        .select("website_session_id", "from_url", "to_url")
-    )
-    edges = views.groupBy("website_session_id", "bucket").agg(
-        F.min_by("pageview_url", "website_pageview_id").alias("first_url"),
-        F.max_by("pageview_url", "website_pageview_id").alias("last_url"),
+    marked = views.select(
+        "website_session_id",
+        "website_pageview_id",
+        F.col("pageview_url").alias("from_url"),
+        F.lead("pageview_url").over(w).alias("to_url"),
+        F.lead("website_pageview_id").over(w).isNull().alias("last_in_bucket"),
+        F.lag("website_pageview_id").over(w).isNull().alias("first_in_bucket"),
     )
-    wb = Window.partitionBy("website_session_id").orderBy("bucket")
+    inner = marked.where(~F.col("last_in_bucket")).select("website_session_id", "from_url", "to_url")
+    ends = marked.where(F.col("first_in_bucket") | F.col("last_in_bucket"))
+    wb = Window.partitionBy("website_session_id").orderBy("website_pageview_id")
     across = (
-        edges.select(
+        ends.select(
             "website_session_id",
-            F.col("last_url").alias("from_url"),
-            F.lead("first_url").over(wb).alias("to_url"),
-            F.lead("bucket").over(wb).alias("next_bucket"),
+            "from_url",
+            "last_in_bucket",
+            F.lead("from_url").over(wb).alias("to_url"),
+            F.lead("website_pageview_id").over(wb).alias("next_id"),
         )
-        .where(F.col("next_bucket").isNotNull())
+        .where(F.col("last_in_bucket") & F.col("next_id").isNotNull())
         .select("website_session_id", "from_url", "to_url")
     )
     return inner.unionByName(across)
