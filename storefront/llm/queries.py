@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.llm import byte_bpe, decontamination, language, quality, surrogates, url_filter
+from storefront.llm.repeated_phrases import remove_repeated_phrases
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -80,3 +81,9 @@ def document_surrogates(spark: SparkSession, folder: str, key: str = "storefront
     """Every document's text with personal data and secrets replaced. Production runs pass their own key."""
     replaced = surrogates.replace(read(spark, folder, "documents").select("doc_id", "text"), key.encode())
     return replaced.select("row.doc_id", "row.text", "n_replaced")
+
+
+def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat 13-word phrases of earlier documents, and what is left."""
+    parsed = remove_repeated_phrases(read(spark, folder, "documents").select("doc_id", "text"))
+    return parsed.select("row.doc_id", "n_words", "n_removed", sha256("kept_text").alias("kept_sha256"))
