@@ -2,7 +2,7 @@
 
 Finding repeats across a collection compares every key (a hashed phrase, say) with all others.
 Here each block sends its distinct keys once, sorted and packed, to the bucket that owns their
-range; the bucket answers with one bit a key, in the same order. The block computes its keys
+range; the bucket answers with two bits a key, in the same order. The block computes its keys
 again and reads the answer off the bits. A key that a third of all documents share thus
 counts once per block, no task holds more than a block or a bucket, and texts move once.
 """
@@ -18,26 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Bytes of text in a block; a longer document makes a longer block.
-BLOCK_TEXT = 8 << 20
 ANSWER = "block int, stage int, bucket int, payload binary"
 LAST_ID = (1 << 63) - 1
 
 
-def cut_by_id(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+def cut_by_id(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> tuple[DataFrame, int]:
     """(columns ``block``, ``id`` and ``row``, number of blocks); blocks follow the order of ids.
 
-    Rows of one id share a block. Null ids come last. The driver receives one id for every block.
+    A block holds about ``block_bytes`` of text, or one longer document. Rows of one id share a
+    block. Null ids come last. The driver receives one id for every block; larger blocks mean
+    fewer of them, and each block writes to each bucket, so scale them with the collection.
     """
     identity = F.coalesce(F.col(f"`{id_col}`").cast("bigint"), F.lit(LAST_ID))
     sizes = docs.select(identity.alias("id"), F.coalesce(F.octet_length(F.col(f"`{text_col}`")), F.lit(0)).alias("size"))
 
     def first_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, last = BLOCK_TEXT, None
+        size, last = block_bytes, None
         for batch in batches:
             starts = []
             for one, length in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if size + length > BLOCK_TEXT and one != last:
+                if size + length > block_bytes and one != last:
                     starts.append(one)
                     size = 0
                 size, last = size + length, one
@@ -97,8 +97,8 @@ def answer(block: int | np.ndarray, stage: int, buckets: np.ndarray, payload: li
     )
 
 
-def find_elsewhere(sent: DataFrame, earlier_only: bool) -> DataFrame:
-    """For each row of keys sent, a bit per key: does an earlier (or any other) block hold it?"""
+def find_elsewhere(sent: DataFrame) -> DataFrame:
+    """For each row of keys sent, two bits per key: does an earlier, and does a later block send it?"""
 
     def look_up(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(x, dtype=np.uint64) for x in table["payload"].to_pylist()]
@@ -107,24 +107,22 @@ def find_elsewhere(sent: DataFrame, earlier_only: bool) -> DataFrame:
         keys, owners = np.concatenate(lists), np.repeat(blocks, sizes)
         order = np.lexsort((owners, keys))
         ranked = keys[order]
-        first = np.append(True, ranked[1:] != ranked[:-1])
-        found = ~first  # blocks are in order, and none sends a key twice
-        if not earlier_only:
-            found[:-1] |= ~first[1:]
-        bits = np.empty(len(keys), dtype=bool)
-        bits[order] = found
-        payload = [np.packbits(x).tobytes() for x in np.split(bits, np.cumsum(sizes)[:-1])]
+        same = ranked[1:] == ranked[:-1]  # no block sends a key twice
+        bits = np.zeros((2, len(keys)), dtype=bool)
+        bits[0, order[1:]] = same
+        bits[1, order[:-1]] = same
+        payload = [np.packbits(x).tobytes() for x in np.split(bits, np.cumsum(sizes)[:-1], axis=1)]
         return answer(blocks, int(table["stage"][0].as_py()), table["bucket"].to_numpy(), payload)
 
     return sent.groupBy("bucket").applyInArrow(look_up, ANSWER)
 
 
-def read_bits(answers: pa.Table, stage: int, keys: np.ndarray, buckets: int) -> np.ndarray:
-    """The answers to a block's sorted distinct ``keys``, in their order."""
+def read_bits(answers: pa.Table, stage: int, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """(held by an earlier block, held by a later one) for a block's sorted distinct ``keys``."""
     own, bounds = bucket_bounds(keys, buckets)
     rows = answers.filter(pc.equal(answers["stage"], stage))
     payload = dict(zip(rows["bucket"].to_pylist(), rows["payload"].to_pylist(), strict=True))
-    found = np.zeros(len(keys), dtype=bool)
+    found = np.zeros((2, len(keys)), dtype=bool)
     for bucket, a, b in zip(own.tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        found[a:b] = np.unpackbits(np.frombuffer(payload[bucket], dtype=np.uint8), count=b - a)
-    return found
+        found[:, a:b] = np.unpackbits(np.frombuffer(payload[bucket], dtype=np.uint8), count=2 * (b - a)).reshape(2, -1)
+    return found[0], found[1]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storefront.llm.text_arrays import ASCII_LOWER, SpanHashes, Texts, covered, gather_runs, list_array, map_texts, per_document
+from storefront.llm.text_arrays import ASCII_LOWER, SPANS, SpanHashes, Texts, covered, gather_runs, map_texts, per_document, spans_array
 
 #: Everything but ASCII digits, lower-case letters and non-ASCII bytes parts words.
 SEPARATORS = np.ones(256, dtype=bool)
@@ -29,7 +29,7 @@ SEPARATORS[0x80:] = False
 FIELDS = [
     T.StructField("n_words", T.LongType()),
     T.StructField("n_hit", T.LongType()),
-    T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("words", T.LongType())]))),
+    T.StructField("spans", SPANS),
     T.StructField("items", T.ArrayType(T.StringType())),
 ]
 
@@ -165,15 +165,6 @@ def _match(docs: DataFrame, shared, text_col: str, again: bool) -> DataFrame:
             owners = index.owners[gather_runs(index.owner_bounds[hits[:, 1]], counts)]
             items = np.unique(np.stack([np.repeat(hits[:, 0], counts), owners], axis=1), axis=0)
         hit = covered(len(words), starts, starts + lengths)
-        edge = np.zeros(len(words) + 1, dtype=bool)
-        edge[words.bounds] = True
-        first = hit.copy()
-        first[1:] &= ~hit[:-1] | edge[1:-1]
-        last = hit.copy()
-        last[:-1] &= ~hit[1:] | edge[1:-1]
-        begins, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        owner = np.searchsorted(words.bounds, begins, side="right") - 1
-        spans = pa.StructArray.from_arrays([pa.array(begins - words.bounds[owner]), pa.array(ends - begins)], names=["start", "words"])
         names = [[] for _ in range(len(texts))]
         for d, i in items:
             if index.items[i] is not None:
@@ -181,7 +172,7 @@ def _match(docs: DataFrame, shared, text_col: str, again: bool) -> DataFrame:
         return [
             pa.array(words.per_document),
             pa.array(per_document(hit, words.bounds)),
-            list_array(spans, np.bincount(owner, minlength=len(texts))),
+            spans_array(hit, words.bounds),
             pa.array([sorted(set(x)) for x in names], pa.list_(pa.string())),
         ]
 
@@ -193,18 +184,18 @@ def _match(docs: DataFrame, shared, text_col: str, again: bool) -> DataFrame:
 
 def _merged(found: DataFrame) -> DataFrame:
     """Join what two blocks of the benchmark found in each document."""
-    position = lambda s: F.sequence(s["start"], s["start"] + s["words"] - 1)
+    position = lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)
     hit = F.array_sort(F.array_distinct(F.flatten(F.transform(F.concat("row._before.spans", "spans"), position))))
     runs = F.aggregate(
         hit,
-        F.expr("cast(array() as array<struct<start:bigint,words:bigint>>)"),
+        F.expr("cast(array() as array<struct<start:bigint,length:bigint>>)"),
         lambda done, at: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["start"] + F.element_at(done, -1)["words"] == at),
+            (F.size(done) > 0) & (F.element_at(done, -1)["start"] + F.element_at(done, -1)["length"] == at),
             F.concat(
                 F.slice(done, 1, F.size(done) - 1),
-                F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), (F.element_at(done, -1)["words"] + 1).alias("words"))),
+                F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), (F.element_at(done, -1)["length"] + 1).alias("length"))),
             ),
-        ).otherwise(F.concat(done, F.array(F.struct(at.alias("start"), F.lit(1).cast("bigint").alias("words"))))),
+        ).otherwise(F.concat(done, F.array(F.struct(at.alias("start"), F.lit(1).cast("bigint").alias("length"))))),
     )
     return found.select(
         F.col("row").dropFields("_before").alias("row"),

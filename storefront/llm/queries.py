@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.llm import byte_bpe, decontamination, language, quality, surrogates, url_filter
+from storefront.llm.near_copies import find_near_copies
+from storefront.llm.repeated_lines import remove_repeated_lines
 from storefront.llm.repeated_phrases import remove_repeated_phrases
+from storefront.llm.repeated_strings import remove_repeated_strings
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -87,3 +90,21 @@ def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat 13-word phrases of earlier documents, and what is left."""
     parsed = remove_repeated_phrases(read(spark, folder, "documents").select("doc_id", "text"))
     return parsed.select("row.doc_id", "n_words", "n_removed", sha256("kept_text").alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that lie in 400-byte strings found more than once, and what is left."""
+    cut = remove_repeated_strings(read(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_bytes", "n_removed", F.size("removed").cast("bigint").alias("n_spans"), sha256("kept").alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, by its four-word shingles."""
+    found = find_near_copies(read(spark, folder, "documents"), shingle=4)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that repeat earlier lines, exactly or nearly, and what is left."""
+    cut = remove_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_lines", "n_removed", sha256("kept_text").alias("kept_sha256"))

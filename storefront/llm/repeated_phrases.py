@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from storefront.llm import blocks
-from storefront.llm.text_arrays import SpanHashes, Texts, Words, covered, gather_runs, list_array, per_document
+from storefront.llm.text_arrays import SPANS, SpanHashes, Texts, Words, covered, join_words, per_document, spans_array
 
 
 def _phrases(texts: Texts, window: int) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -31,43 +31,9 @@ def _phrases(texts: Texts, window: int) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, at, SpanHashes(np.concatenate(hashes))(at, at + window)
 
 
-def join_words(texts: Texts, words: Words, keep: np.ndarray) -> pa.Array:
-    """Each text's kept words, joined by one blank."""
-    starts, lengths = words.starts[keep], (words.ends - words.starts)[keep] + 1
-    out = np.append(texts.data, np.uint8(0))[gather_runs(starts, lengths)]
-    ends = np.cumsum(lengths)
-    out[ends - 1] = 0x20
-    counts = per_document(keep, words.bounds)
-    last = np.cumsum(counts)[counts > 0] - 1  # no blank after a text's last word
-    solid = np.ones(len(out), dtype=bool)
-    solid[ends[last] - 1] = False
-    sizes = np.diff(np.append(0, ends)[np.append(0, np.cumsum(counts))]) - (counts > 0)
-    offsets = np.append(0, np.cumsum(sizes)).astype(np.int64)
-    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(out[solid])]).cast(pa.string())
-
-
-def runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, start in it, length) of the maximal runs of set flags; none crosses documents."""
-    cut = np.zeros(len(flags) + 1, dtype=bool)
-    cut[bounds] = True
-    first, last = flags.copy(), flags.copy()
-    first[1:] &= ~flags[:-1] | cut[1:-1]
-    last[:-1] &= ~flags[1:] | cut[1:-1]
-    starts = np.flatnonzero(first)
-    owner = np.searchsorted(bounds, starts, side="right") - 1
-    return owner, starts - bounds[owner], np.flatnonzero(last) + 1 - starts
-
-
-SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType())]))
-
-
-def spans_array(flags: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    owner, starts, lengths = runs(flags, bounds)
-    values = pa.StructArray.from_arrays([pa.array(starts), pa.array(lengths)], names=["start", "length"])
-    return list_array(values, np.bincount(owner, minlength=len(bounds) - 1))
-
-
-def remove_repeated_phrases(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_phrases(
+    docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20
+) -> DataFrame:
     """Drop each word covered by a ``window``-word phrase that a document with a smaller id has.
 
     Returns column ``row`` (the input row) with ``n_words``, ``n_removed``, ``removed`` (runs of
@@ -75,13 +41,13 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 13, id_col: str = "do
     on the input. Null texts have no words; rows of one id don't remove each other's words;
     null ids count as larger than all others.
     """
-    placed, n = blocks.cut_by_id(docs, id_col, text_col)
+    placed, n = blocks.cut_by_id(docs, id_col, text_col, block_bytes)
 
     def index(table: pa.Table) -> pa.Table:
         _, texts = blocks.in_order(table, text_col)
         return blocks.send(table["block"][0].as_py(), 0, np.unique(_phrases(Texts.of(texts), window)[2]), n)
 
-    seen = blocks.find_elsewhere(placed.groupBy("block").applyInArrow(index, blocks.ANSWER), earlier_only=True)
+    seen = blocks.find_elsewhere(placed.groupBy("block").applyInArrow(index, blocks.ANSWER))
     fields = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("removed", SPANS), T.StructField("kept_text", T.StringType())]
     schema = T.StructType([T.StructField("row", docs.schema), *fields])
 
@@ -90,11 +56,11 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 13, id_col: str = "do
         texts = Texts.of(column)
         words, at, keys = _phrases(texts, window)
         distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        known = blocks.read_bits(answers, 0, distinct, n)
+        known, _ = blocks.read_bits(answers, 0, distinct, n)
         ids = table["id"].to_numpy()[words.documents()[at]]
         repeated = at[known[which] | (ids[first][which] < ids)]
         gone = covered(len(words), repeated, repeated + window)
-        columns = [pa.array(words.per_document), pa.array(per_document(gone, words.bounds)), spans_array(gone, words.bounds), join_words(texts, words, ~gone)]
+        columns = [pa.array(words.per_document), pa.array(per_document(gone, words.bounds)), spans_array(gone, words.bounds), join_words(texts.data, words, ~gone)]
         return pa.table([table["row"], *columns], names=schema.names)
 
     return placed.groupBy("block").cogroup(seen.groupBy("block")).applyInArrow(parse, schema)

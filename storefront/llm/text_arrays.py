@@ -166,6 +166,42 @@ def list_array(values: pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), values)
 
 
+def join_words(data: np.ndarray, words: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of each of the words' owners, joined by one blank."""
+    starts, lengths = words.starts[keep], (words.ends - words.starts)[keep] + 1
+    out = np.append(data, np.uint8(0))[gather_runs(starts, lengths)]
+    ends = np.cumsum(lengths)
+    out[ends - 1] = 0x20
+    counts = per_document(keep, words.bounds)
+    last = np.cumsum(counts)[counts > 0] - 1  # no blank after a text's last word
+    solid = np.ones(len(out), dtype=bool)
+    solid[ends[last] - 1] = False
+    sizes = np.diff(np.append(0, ends)[np.append(0, np.cumsum(counts))]) - (counts > 0)
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(words.bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(out[solid])]).cast(pa.string())
+
+
+def runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, start in it, length) of the maximal runs of set flags; none crosses documents."""
+    cut = np.zeros(len(flags) + 1, dtype=bool)
+    cut[bounds] = True
+    first, last = flags.copy(), flags.copy()
+    first[1:] &= ~flags[:-1] | cut[1:-1]
+    last[:-1] &= ~flags[1:] | cut[1:-1]
+    starts = np.flatnonzero(first)
+    owner = np.searchsorted(bounds, starts, side="right") - 1
+    return owner, starts - bounds[owner], np.flatnonzero(last) + 1 - starts
+
+
+SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType())]))
+
+
+def spans_array(flags: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    owner, starts, lengths = runs(flags, bounds)
+    values = pa.StructArray.from_arrays([pa.array(starts), pa.array(lengths)], names=["start", "length"])
+    return list_array(values, np.bincount(owner, minlength=len(bounds) - 1))
+
+
 def map_texts(
     docs: DataFrame, fields: list[T.StructField], work: Callable[[Texts], list[pa.Array]], text_col: str = "text"
 ) -> DataFrame:
