@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefront.llm.linked_groups import connected_groups, deal, link_runs
-from storefront.llm.text_arrays import ASCII_LOWER, SpanHashes, Texts, gather_runs, mix
+from storefront.llm.text_arrays import ASCII_LOWER, SpanHashes, Texts, distinct, gather_runs, mix
 from storefront.runtime import ensure_checkpoint_dir
 
 REGISTERS = 128
@@ -54,12 +54,7 @@ class ShingleSets:
         starts = np.sort(np.append(np.flatnonzero(left >= shingle), words.bounds[:-1][short]))
         keys = hashes(starts, starts + np.minimum(left[starts], shingle))
         bounds = np.searchsorted(starts, words.bounds)
-        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            keys[a:b].sort()
-        new = np.ones(len(keys), dtype=bool)
-        new[1:] = keys[1:] != keys[:-1]
-        new[bounds[:-1][np.diff(bounds) > 0]] = True
-        return cls(keys[new], np.append(0, np.cumsum(new))[bounds])
+        return cls(*distinct(keys, bounds))
 
     @property
     def sizes(self) -> np.ndarray:

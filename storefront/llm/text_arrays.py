@@ -154,6 +154,17 @@ def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:n]) > 0
 
 
+def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of each range ``bounds[i]:bounds[i + 1]``, with their bounds; sorts in place."""
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        if b - a > 1:
+            values[a:b].sort()
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    new[bounds[:-1][np.diff(bounds) > 0]] = True
+    return values[new], np.append(0, np.cumsum(new))[bounds]
+
+
 def per_document(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``flags`` over each document's range of positions."""
     sums = np.zeros(len(flags) + 1, dtype=np.int64)
