@@ -26,6 +26,8 @@ from storefront.llm import blocks
 from storefront.llm.text_arrays import SPANS, SpanHashes, Texts, covered, gather_runs, mix, per_document, spans_array
 
 ANCHOR_BYTES = 32
+#: Bytes of text whose suffixes are looked at one by one at a time.
+PART_BYTES = 1 << 20
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -43,39 +45,48 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass
 class Suffixes:
-    """Suffixes of at least ``length`` bytes, in the order of the text, and their stretches."""
+    """Suffixes of at least ``length`` bytes, in stretches of neighbours with one anchor."""
 
-    starts: np.ndarray
     hashes: SpanHashes
-    anchors: np.ndarray  # of each stretch
-    first: np.ndarray  # first suffix of each stretch
+    begins: np.ndarray  # first suffix of each stretch
     sizes: np.ndarray  # suffixes in it
+    anchors: np.ndarray
     stretches: np.ndarray  # hash of its text
     repeated_anchors: np.ndarray  # strings that occur more than once here
 
     @classmethod
     def of(cls, texts: Texts, length: int) -> Suffixes:
-        size = min(ANCHOR_BYTES, length)
-        hashes = SpanHashes.of_bytes(texts.data)
-        ends = np.repeat(texts.offsets[1:], np.diff(texts.offsets))
-        starts = np.flatnonzero(ends - np.arange(len(texts.data)) >= length)
-        if not len(starts):
-            none = np.zeros(0, dtype=np.uint64)
-            return cls(starts, hashes, none, starts, starts, none, none)
-        at = np.arange(len(texts.data) - size + 1)
-        short = hashes(at, at + size)
-        lowest = sliding_minimum(short, length - size + 1)[starts]
-        begins = np.append(True, (lowest[1:] != lowest[:-1]) | (np.diff(starts) > 1))
-        first = np.flatnonzero(begins)
-        sizes = np.diff(np.append(first, len(starts)))
-        stretches = hashes(starts[first], starts[first + sizes - 1] + length) ^ mix(np.array([1], dtype=np.uint64))
-        strings, counts = np.unique(short[short <= lowest.max()], return_counts=True)
-        return cls(starts, hashes, lowest[first], first, sizes, stretches, strings[counts > 1])
+        parts, strings = [], [np.zeros(0, dtype=np.uint64)]
+        for lo, hi in texts.blocks(PART_BYTES):
+            *part, low = _stretches(texts.part(lo, hi), length)
+            part[0] += texts.offsets[lo]
+            parts.append(part)
+            strings.append(low)
+        columns = [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [np.zeros(0, dtype=t) for t in (int, int, np.uint64, np.uint64)]
+        low, counts = np.unique(np.concatenate(strings), return_counts=True)
+        return cls(SpanHashes.of_bytes(texts.data), *columns, low[counts > 1])
 
     def keys(self) -> np.ndarray:
         return np.unique(np.concatenate([self.anchors, self.stretches]))
 
 
+def _stretches(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
+    """(begins, sizes, anchors, hashes) of the stretches, and all strings that may be anchors."""
+    size, n = min(ANCHOR_BYTES, length), len(texts.data)
+    room = np.repeat(texts.offsets[1:], np.diff(texts.offsets)) - np.arange(n)
+    starts = np.flatnonzero(room >= length)
+    if not len(starts):
+        none = np.zeros(0, dtype=np.uint64)
+        return starts, starts, none, none, none
+    hashes, at = SpanHashes.of_bytes(texts.data), np.arange(n - size + 1)
+    short = hashes(at, at + size)
+    lowest = sliding_minimum(short, length - size + 1)[starts]
+    first = np.flatnonzero(np.append(True, (lowest[1:] != lowest[:-1]) | (np.diff(starts) > 1)))
+    begins, sizes = starts[first], np.diff(np.append(first, len(starts)))
+    stretches = hashes(begins, begins + sizes - 1 + length) ^ mix(np.array([1], dtype=np.uint64))
+    return begins, sizes, lowest[first], stretches, short[short <= lowest.max()]
+
+
 @dataclass
 class Candidates:
     """Suffixes whose anchor recurs: which distinct strings they begin with, and what is known of these."""
@@ -96,8 +107,7 @@ class Candidates:
         anchor = np.searchsorted(keys, suffixes.anchors)
         open_ = earlier[anchor] | later[anchor] | np.isin(suffixes.anchors, suffixes.repeated_anchors)
         chosen = np.flatnonzero(open_ | settled)
-        at = gather_runs(suffixes.first[chosen], suffixes.sizes[chosen])
-        starts = suffixes.starts[at]
+        starts = gather_runs(suffixes.begins[chosen], suffixes.sizes[chosen])
         distinct, which, counts = np.unique(suffixes.hashes(starts, starts + length), return_inverse=True, return_counts=True)
         repeated, silent = counts > 1, np.zeros(len(distinct), dtype=bool)
         of = np.repeat(chosen, suffixes.sizes[chosen])
