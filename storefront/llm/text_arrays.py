@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Bytes of text that one numpy step works on; one longer document makes a longer step.
-BLOCK_BYTES = 2 << 20
+#: Bytes of text that one numpy step works on; one longer document makes a longer step. The step's
+#: arrays take some 50 times as much, in each of an executor's Python workers.
+BLOCK_BYTES = 512 << 10
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
