@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.plans import audience, growth, modeling, reports, store_checks, traffic
-from storefront.runtime import run_dir
+from storefront.runtime import job_dir, run_dir
 from storefront.sources.ingest import ingest_table
 from storefront.sources.store import load_store, table_path
 from storefront.streaming import jobs as streams
@@ -206,56 +206,56 @@ def session_facts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ingest_sessions(spark: SparkSession, location: str) -> DataFrame:
-    """Clean website_sessions into a new run folder; quarantined rows go beside it."""
-    out = run_dir(spark, "ingest_sessions")
+    """Clean website_sessions into the job's own folder; quarantined rows go beside it."""
+    out = job_dir(spark, "ingest_sessions", location)
     return ingest_table(spark, table_path(location, "website_sessions"), "website_sessions", out + "/table", out + "/quarantine").clean
 
 
 def ingest_pageviews(spark: SparkSession, location: str) -> DataFrame:
-    """Clean website_pageviews into a new run folder; quarantined rows go beside it."""
-    out = run_dir(spark, "ingest_pageviews")
+    """Clean website_pageviews into the job's own folder; quarantined rows go beside it."""
+    out = job_dir(spark, "ingest_pageviews", location)
     return ingest_table(spark, table_path(location, "website_pageviews"), "website_pageviews", out + "/table", out + "/quarantine").clean
 
 
 def ingest_orders(spark: SparkSession, location: str) -> DataFrame:
-    """Clean store_orders into a new run folder; quarantined rows go beside it."""
-    out = run_dir(spark, "ingest_orders")
+    """Clean store_orders into the job's own folder; quarantined rows go beside it."""
+    out = job_dir(spark, "ingest_orders", location)
     return ingest_table(spark, table_path(location, "store_orders"), "store_orders", out + "/table", out + "/quarantine").clean
 
 
 def ingest_order_items(spark: SparkSession, location: str) -> DataFrame:
-    """Clean order_items into a new run folder; quarantined rows go beside it."""
-    out = run_dir(spark, "ingest_order_items")
+    """Clean order_items into the job's own folder; quarantined rows go beside it."""
+    out = job_dir(spark, "ingest_order_items", location)
     return ingest_table(spark, table_path(location, "order_items"), "order_items", out + "/table", out + "/quarantine").clean
 
 
 def stream_pageviews_ingest(spark: SparkSession, location: str) -> DataFrame:
-    out = run_dir(spark, "stream_pageviews_ingest")
+    out = job_dir(spark, "stream_pageviews_ingest", location)
     return streams.ingest_pageviews(spark, table_path(location, "website_pageviews"), out + "/table", out + "/checkpoint")
 
 
 def stream_daily_source_sessions(spark: SparkSession, location: str) -> DataFrame:
-    out = run_dir(spark, "stream_daily_source_sessions")
+    out = job_dir(spark, "stream_daily_source_sessions", location)
     return streams.daily_source_sessions(spark, table_path(location, "website_sessions"), out + "/table", out + "/checkpoint")
 
 
 def stream_hourly_revenue(spark: SparkSession, location: str) -> DataFrame:
-    out = run_dir(spark, "stream_hourly_revenue")
+    out = job_dir(spark, "stream_hourly_revenue", location)
     return streams.hourly_revenue(spark, table_path(location, "store_orders"), out + "/table", out + "/checkpoint")
 
 
 def stream_daily_page_views(spark: SparkSession, location: str) -> DataFrame:
-    out = run_dir(spark, "stream_daily_page_views")
+    out = job_dir(spark, "stream_daily_page_views", location)
     return streams.daily_page_views(spark, table_path(location, "website_pageviews"), out + "/table", out + "/checkpoint")
 
 
 def upsert_orders(spark: SparkSession, location: str) -> DataFrame:
-    out = run_dir(spark, "upsert_orders")
+    out = job_dir(spark, "upsert_orders", location)
     return streams.upsert_orders(spark, table_path(location, "store_orders"), out + "/table", out + "/checkpoint")
 
 
 def stream_session_order_match(spark: SparkSession, location: str) -> DataFrame:
-    out = run_dir(spark, "stream_session_order_match")
+    out = job_dir(spark, "stream_session_order_match", location)
     return streams.session_order_match(
         spark,
         table_path(location, "website_sessions"),

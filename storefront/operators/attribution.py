@@ -1,16 +1,15 @@
 """Removal-effect attribution of orders to marketing channels over visitors' journeys.
 
-A journey is every session of one visitor. Removing a channel breaks every journey that
-touched it, so the channel's removal effect is the share of ordered volume in journeys
-that contain it; orders are then credited in proportion to the removal effects. This is
-the path-level form of the removal effect, computed exactly from the data with grouped
-counts: visitors are reduced to distinct (visitor, channel) pairs, so no journey is ever
-collected in one place.
+An order's journey is every session of its visitor up to the one that ordered. Removing a channel
+breaks every journey that touched it, so the channel's removal effect is the share of orders whose
+journey contains it; orders are then credited in proportion to the removal effects. Visitors fold
+to the first use of each channel, at most one row a channel, so no journey is ever collected in
+one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.functions import segments as seg
@@ -30,28 +29,31 @@ def channel_label() -> Column:
 
 
 def removal_attribution(facts: DataFrame) -> DataFrame:
-    """Per channel: journeys touching it, converting ones, orders in them, effect, credit.
+    """Per channel: visitors who used it, those who ordered after that, these orders, effect, credit.
 
-    ``facts`` has one row per session with ``user_id``, attribution columns and
+    ``facts`` has one row per session with ``user_id``, ``created_at``, attribution columns and
     ``n_orders``.
     """
-    labelled = facts.select("user_id", channel_label().alias("channel"), "n_orders")
-    touched = labelled.select("user_id", "channel").distinct()
-    per_user = labelled.groupBy("user_id").agg(F.sum("n_orders").alias("orders"))
-    per_channel = touched.join(per_user, "user_id").groupBy("channel").agg(
+    labelled = facts.select("user_id", "created_at", channel_label().alias("channel"), "n_orders")
+    used = labelled.groupBy("user_id", "channel").agg(F.min("created_at").alias("first_at"), F.sum("n_orders").alias("own_orders"))
+    bought = labelled.where("n_orders > 0").select("user_id", F.col("created_at").alias("bought_at"), F.col("n_orders").alias("bought"))
+    reached = used.join(bought, "user_id", "left").groupBy("user_id", "channel").agg(
+        F.max("own_orders").alias("own_orders"),
+        F.coalesce(F.sum(F.when(F.col("first_at") <= F.col("bought_at"), F.col("bought"))), F.lit(0)).alias("orders"),
+    )
+    per_channel = reached.groupBy("channel").agg(
         F.count(F.lit(1)).alias("journeys"),
         F.count_if(F.col("orders") > 0).alias("converting_journeys"),
         F.sum("orders").alias("orders_touched"),
+        F.sum("own_orders").alias("own_orders"),
     )
-    total = per_user.agg(F.sum("orders").alias("_total")).scalar()
-    effect = seg.ratio(F.col("orders_touched"), total)
-    with_effect = per_channel.withColumn("removal_effect", effect)
-    effect_sum = with_effect.agg(F.sum("removal_effect")).scalar()
-    return with_effect.select(
+    all_channels = Window.partitionBy()  # a handful of rows
+    total = F.sum("own_orders").over(all_channels)
+    return per_channel.select(
         "channel",
         "journeys",
         "converting_journeys",
         "orders_touched",
-        "removal_effect",
-        (F.try_divide(F.col("removal_effect"), effect_sum) * total).alias("attributed_orders"),
+        seg.ratio(F.col("orders_touched"), total).alias("removal_effect"),
+        (seg.ratio(F.col("orders_touched"), F.sum("orders_touched").over(all_channels)) * total).alias("attributed_orders"),
     ).orderBy(F.desc("attributed_orders"), "channel")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from storefront.functions.segments import at
 from storefront.operators.facts import order_totals
 from storefront.operators.journeys import first_views
-from storefront.runtime import ensure_checkpoint_dir
+from storefront.runtime import ensure_checkpoint_dir, run_dir
 
 CATEGORICAL = ["source", "campaign", "referrer", "device", "landing", "hour", "weekday"]
+#: Length of the hashed feature vectors, however many pages and referrers there are.
+WIDTH = 1 << 12
 
 
 def _text(col: str) -> F.Column:
@@ -70,13 +72,9 @@ def session_features(sessions: DataFrame, pageviews: DataFrame, orders: DataFram
 
 
 def _pipeline(reg: float, max_iter: int) -> Pipeline:
-    indexed = [f"{c}_ix" for c in CATEGORICAL]
-    onehot = [f"{c}_oh" for c in CATEGORICAL]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
-            VectorAssembler(inputCols=onehot + ["repeat"], outputCol="features"),
+            FeatureHasher(inputCols=[*CATEGORICAL, "repeat"], outputCol="features", numFeatures=WIDTH),
             LogisticRegression(
                 featuresCol="features", labelCol="label", weightCol="weight", regParam=reg, maxIter=max_iter, tol=1e-5
             ),
@@ -85,9 +83,12 @@ def _pipeline(reg: float, max_iter: int) -> Pipeline:
 
 
 def fit(
-    features: DataFrame, split: str, half_life_days: float = 180.0, reg: float = 0.001, max_iter: int = 15
+    features: DataFrame, split: str, half_life_days: float = 180.0, reg: float = 0.001, max_iter: int = 500
 ) -> PipelineModel:
-    """Fit on sessions before ``split``; a session ``d`` days older weighs 2^(-d/half_life)."""
+    """Fit on sessions before ``split``; a session ``d`` days older weighs 2^(-d/half_life).
+
+    The fit goes on until it converges; ``max_iter`` only ends one that never would.
+    """
     train = features.where(F.col("created_at") < at(split))
     age_days = F.datediff(F.to_date(at(split)), F.to_date("created_at"))
     weighted = train.withColumn("weight", F.pow(F.lit(2.0), -age_days / F.lit(half_life_days)))
@@ -100,19 +101,10 @@ def fit(
 def score(model: PipelineModel, features: DataFrame, split: str) -> DataFrame:
     """``website_session_id, score`` for sessions at or after ``split``.
 
-    The feature stages run as fitted; the order probability is then the logistic of the
-    intercept plus the dot product of the fitted coefficients with the feature vector,
-    written as a column expression. Tasks so carry only the coefficients, never the fitted
-    classifier, whose training summary refers to the session and cannot always be
-    serialized.
+    The model is stored and read back first: a fitted classifier refers to its training session
+    and cannot always be sent to tasks, a stored one can.
     """
-    *prepare, classifier = model.stages
-    later = features.where(F.col("created_at") >= at(split))
-    assembled = PipelineModel(prepare).transform(later)
-    weights = F.array(*[F.lit(float(w)) for w in classifier.coefficients.toArray()])
-    margin = F.aggregate(
-        F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w),
-        F.lit(float(classifier.intercept)),
-        lambda total, term: total + term,
-    )
-    return assembled.select("website_session_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("score"))
+    folder = run_dir(features.sparkSession, "propensity_model")
+    model.save(folder)
+    scored = PipelineModel.load(folder).transform(features.where(F.col("created_at") >= at(split)))
+    return scored.select("website_session_id", vector_to_array("probability")[1].alias("score"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.operators import attribution, forecast, propensity, resampling, trends
-from storefront.operators.facts import session_facts
+from storefront.operators.facts import order_totals, session_facts
 from storefront.plans import traffic
 from storefront.sources.store import Store
 
@@ -20,17 +20,18 @@ def conversion_propensity_model(store: Store, split: str = PROPENSITY_SPLIT) ->
     return propensity.score(model, features, split)
 
 
-def monthly_revenue_forecast(store: Store, horizon: int = 6, history: int = 12) -> DataFrame:
-    """Sessions, orders and revenue for the month in progress and the next months.
+def monthly_revenue_forecast(store: Store, horizon: int = 6) -> DataFrame:
+    """Sessions, orders and revenue of the first month not yet complete and those after it.
 
-    Each metric follows its least-squares line over the last ``history`` complete months.
+    Trend and season come from all complete months.
     """
     series = trends.period_report(
         session_facts(store.sessions, store.orders),
         "month",
         {"sessions": trends.sessions_in(), "orders": trends.orders_in(), "revenue": trends.revenue_in()},
     )
-    return forecast.linear_forecast(series, ["sessions", "orders", "revenue"], horizon, history)
+    first = store.sessions.agg(forecast.first_open_month("created_at").alias("first")).scalar()
+    return forecast.seasonal_forecast(series, ["sessions", "orders", "revenue"], horizon, first)
 
 
 def channel_removal_attribution(store: Store) -> DataFrame:
@@ -47,7 +48,7 @@ def billing_lift_interval(
     views of that version, the crediting of the revenue-per-session report.
     """
     per_session = traffic.billing_views(store).join(
-        session_facts(store.sessions, store.orders).select("website_session_id", "revenue"),
+        order_totals(store.orders).select("website_session_id", "revenue"),
         "website_session_id",
         "left",
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -21,7 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="storefront-")
     spark.sparkContext.setCheckpointDir(folder)
@@ -37,3 +39,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, below the shared folder."""
     return f"{shared_dir(spark)}/storefront/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, job: str, location: str) -> str:
+    """The folder of ``job`` over the tables at ``location``, the same in every run, so that it can resume."""
+    where = hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/storefront/{job}/{where}"

@@ -1,12 +1,9 @@
 """Clean ingest of a raw extract: check the schema, quarantine bad rows, drop resent copies.
 
-One aggregation keyed by the table's key does the work: per key it keeps the smallest and
-the largest whole row (as structs) and the row count. Equal smallest and largest rows mean
-every row of the key is a copy, so one is written; different ones mean the key's rows
-conflict, and all of them go to quarantine. The aggregate is partial, so a key repeated in
-a third of the input still folds on the map side. Rows without key or time are
-quarantined before grouping. Output tables are overwritten as a whole, so running the job
-again on the same input leaves the same tables.
+Copies fold into one row by a distinct over all columns, on the map side first. Keys that still
+have several rows conflict, and all their rows go to quarantine, as do rows without key or
+time. Every run publishes whole new versions of both tables: running the job again on the same
+input leaves the same rows, and a crash leaves the tables of the run before.
 """
 
 from __future__ import annotations
@@ -18,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storefront.sources.schemas import TABLES
 from storefront.sources.store import conform
+from storefront.sources.versioned import publish
 
 
 @dataclass(frozen=True)
@@ -28,16 +26,13 @@ class IngestResult:
 
 def split_rows(raw: DataFrame, key: str, time_col: str) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with a ``reason`` column) of a conformed extract."""
-    cols = raw.columns
     missing = raw.where(F.col(key).isNull() | F.col(time_col).isNull()).withColumn(
         "reason", F.lit("null key or time")
     )
     present = raw.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-    row = F.struct(*[F.col(c) for c in cols])
-    per_key = present.groupBy(key).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    agree = F.col("lo").eqNullSafe(F.col("hi"))
-    clean = per_key.where(agree).select("lo.*")
-    conflicting = per_key.where(~agree).select(key)
+    rows = present.distinct()
+    conflicting = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    clean = rows.join(conflicting, key, "left_anti").select(*raw.columns)
     conflicts = present.join(conflicting, key, "left_semi").withColumn("reason", F.lit("conflicting rows"))
     return clean, missing.unionByName(conflicts)
 
@@ -57,6 +52,4 @@ def ingest_table(
     schema, key, time_col = TABLES[table]
     raw = conform(spark.read.parquet(source), schema, table)
     clean, quarantine = split_rows(raw, key, time_col)
-    clean.write.mode("overwrite").parquet(out_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return IngestResult(spark.read.parquet(out_path), spark.read.parquet(quarantine_path))
+    return IngestResult(publish(clean, out_path), publish(quarantine, quarantine_path))

@@ -1,10 +1,9 @@
-"""A table kept as immutable versions in one folder, for merges that must be repeatable.
+"""Tables kept as immutable versions in one folder, for writes that must be repeatable.
 
-Each version is a complete copy of the table written to ``<base>/v=<number>.<tag>``; it
+Each version, a whole table or one batch of its rows, is written to ``<base>/v=<number>.<tag>``; it
 counts once Spark's commit has left ``_SUCCESS`` in it. Writing version ``n`` again after
 a crash or a replay is skipped when a complete version ``n`` exists, so applying the same
-micro-batch twice leaves the table unchanged, and nothing is ever deleted. Readers take the
-complete version with the highest number. The folder may live on any Hadoop file system.
+micro-batch twice leaves the table unchanged, and nothing is ever deleted. The folder may live on any Hadoop file system.
 """
 
 from __future__ import annotations
@@ -46,54 +45,41 @@ def latest(spark: SparkSession, base: str, schema: T.StructType, below: int | No
     return spark.read.schema(schema).parquet(versions[max(versions)])
 
 
-def write_version(df: DataFrame, base: str, number: int, written: list[str] | None = None, keep: int = 2) -> bool:
-    """Write ``df`` as version ``number`` unless a complete one exists; True if written.
-
-    ``written`` collects the folders this run has written; once it holds more than
-    ``keep`` of them the oldest are removed. Folders of earlier runs are never touched.
-    """
+def write_version(df: DataFrame, base: str, number: int, partition_by: tuple[str, ...] = ()) -> bool:
+    """Write ``df`` as version ``number`` unless a complete one exists; True if written."""
     spark = df.sparkSession
     if number in complete_versions(spark, base):
         return False
     folder = f"{base}/v={number:012d}.{uuid.uuid4().hex[:8]}"
-    df.write.parquet(folder)
-    if written is not None:
-        written.append(folder)
-        jvm, fs = _fs(spark, folder)
-        while len(written) > max(1, keep):
-            fs.delete(jvm.org.apache.hadoop.fs.Path(written.pop(0)), True)
+    df.write.partitionBy(*partition_by).parquet(folder)
     return True
 
 
-def merge_batch(batch: DataFrame, base: str, keys: list[str], number: int, order_col: str | None = None) -> bool:
-    """Upsert ``batch`` into the table at ``base`` as version ``number``.
+def publish(df: DataFrame, base: str) -> DataFrame:
+    """Write ``df`` as the newest version and read it back; earlier ones stay until it is complete."""
+    number = max(complete_versions(df.sparkSession, base), default=-1) + 1
+    write_version(df, base, number)
+    return latest(df.sparkSession, base, df.schema)
+
+
+def read_versions(spark: SparkSession, base: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """All complete versions (up to ``upto`` if given) together, with their folder's name as column ``v``.
 
-    Keys absent from the previous version are inserted; present ones are replaced by the
-    incoming row. Among incoming rows of one key the one with the largest ``order_col``
-    wins (any one of them when ``order_col`` is None, which suits resent copies).
+    For tables whose versions each hold one batch of rows. ``schema`` includes the columns that
+    the versions are partitioned by.
     """
-    spark = batch.sparkSession
-    if number in complete_versions(spark, base):
-        return False
-    cols = [c for c in batch.columns if c != order_col]
-    if order_col is None:
-        incoming = batch.dropDuplicates(keys)
-    else:
-        incoming = (
-            batch.groupBy(*keys)
-            .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_row"))
-            .select("_row.*")
-        )
-    schema = T.StructType([batch.schema[c] for c in cols])
-    previous = latest(spark, base, schema, below=number)
-    merged = previous.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming.select(*cols))
-    return write_version(merged, base, number)
+    folders = [p for n, p in complete_versions(spark, base).items() if upto is None or n <= upto]
+    whole = T.StructType([*schema.fields, T.StructField("v", T.StringType())])
+    if not folders:
+        return spark.createDataFrame([], whole)
+    return spark.read.schema(whole).option("basePath", base).parquet(*folders)
 
 
 class RangeTable:
     """A keyed table stored as id-range parts, merged by rewriting only touched ranges.
 
-    Rows live in parts keyed by ``range = key div range_size``. Version ``n`` is a
+    Rows live in parts keyed by ``range``, the key divided by ``range_size``; beyond ``MAX_RANGES``
+    parts the numbers start again, so that sparse ids don't make ever more of them. Version ``n`` is a
     manifest (``<base>/manifest/v=<n>.<tag>``) naming, for every range, the folder that
     holds its rows. Merging a batch rewrites the ranges its keys fall in and lists the
     untouched ranges' previous folders unchanged, so when keys rise with time a batch of
@@ -101,6 +87,8 @@ class RangeTable:
     manifest's ``_SUCCESS``; replays of a committed version are skipped.
     """
 
+    MAX_RANGES = 4096
+
     def __init__(self, base: str, key: str, schema: T.StructType, range_size: int = 1 << 20):
         self.base = base.rstrip("/")
         self.key = key
@@ -138,7 +126,7 @@ class RangeTable:
                 .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_row"))
                 .select("_row.*")
             )
-        part = F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint")
+        part = F.pmod(F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint"), F.lit(self.MAX_RANGES))
         incoming = incoming.withColumn("range", part)
         touched = [r.range for r in incoming.select("range").distinct().collect()]
         previous = self._manifest(spark, below=number)

@@ -1,114 +1,106 @@
-"""Streaming jobs that survive restarts.
-
-Every job keeps its progress in a checkpoint folder and writes through an exactly-once
-sink: the parquet file sink, whose commit log hides files of unfinished batches, or a
-versioned table written from ``foreachBatch`` that skips batches it already committed.
-Run with ``availableNow`` they process everything that has arrived and stop; run again on
-the same folders they resume where they stopped.
-
-Late rows are never dropped by the counting jobs: their aggregates carry no watermark and
-keep every period open until the input ends, as the reports require. Resent rows are
-dropped with streaming deduplication, whose state holds one entry per key; for large
-inputs run the session with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on local disk
-rather than on the JVM heap.
+"""Streaming jobs that survive restarts and never lose a late row.
+
+Each batch first writes its rows to a table of their own, split by day. What a batch changes is
+then worked out from the stored rows of the days it touches: resent rows carry the same time as
+the first copy, so a day holds all that is needed to drop copies, to count, and to match. Late
+rows only make their own day count anew. Spark keeps no state between batches, whatever the
+number of ids seen, and the work of a batch follows the days it touches.
+
+Everything is written as numbered versions (see :mod:`storefront.sources.versioned`), one for each
+batch, so a batch that Spark repeats after a crash changes nothing. Run a job again on the same
+folders and it goes on where it stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefront.sources import versioned
-from storefront.sources.schemas import ORDERS
-from storefront.streaming.sources import run_to_end, stream_table
+from storefront.sources.schemas import ORDERS, PAGEVIEWS, TABLES
+from storefront.streaming.sources import run_batches, stream_table
+
+DAY = T.StructField("day", T.DateType())
+
+
+def _days_of(rows: DataFrame) -> list:
+    """The distinct days of a batch: a few numbers, however many rows it has."""
+    return [r.day for r in rows.select("day").distinct().collect()]
 
 
 def ingest_pageviews(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append each page view once, by id, to a parquet table; return the table."""
-    views = stream_table(spark, source, "website_pageviews", files_per_batch).dropDuplicates(["website_pageview_id"])
-    query = (
-        views.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(table_path)
-    )
-    run_to_end(query)
-    return spark.read.parquet(table_path)
+    """Append each page view once, by id, to a table split by day; return the table."""
+    schema = T.StructType([*PAGEVIEWS.fields, DAY])
+
+    def append(batch: DataFrame, number: int) -> None:
+        batch = batch.withColumn("day", F.to_date("created_at"))
+        written = versioned.read_versions(spark, table_path, schema, upto=number - 1).where(F.col("day").isin(_days_of(batch)))
+        new = batch.dropDuplicates(["website_pageview_id"]).join(written.select("website_pageview_id"), "website_pageview_id", "left_anti")
+        versioned.write_version(new.select(*schema.names), table_path, number, ("day",))
 
+    run_batches(stream_table(spark, source, "website_pageviews", files_per_batch), checkpoint, append)
+    return versioned.read_versions(spark, table_path, schema).select(*PAGEVIEWS.names)
 
-def _complete_to_versions(agg: DataFrame, base: str, checkpoint: str) -> None:
-    """Write each batch's complete result as a new version of the table at ``base``.
 
-    Each version supersedes the previous one entirely, so only the last two versions this
-    run wrote are kept.
+def _count_by_day(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    base: str,
+    checkpoint: str,
+    files_per_batch: int | None,
+    count: Callable[[DataFrame], DataFrame],
+    fields: list[T.StructField],
+) -> DataFrame:
+    """Keep ``count(rows)`` for every day of a stream; each batch counts the days it touches anew.
+
+    ``count`` gets the table's rows, copies included, with their ``day``, and returns ``day``
+    and ``fields``.
     """
-    written: list[str] = []
+    stored, schema = T.StructType([*TABLES[table][0].fields, DAY]), T.StructType([*fields, DAY])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(batch, base, batch_id, written=written)
+    def update(batch: DataFrame, number: int) -> None:
+        versioned.write_version(batch.withColumn("day", F.to_date("created_at")), f"{base}/rows", number, ("day",))
+        rows = versioned.read_versions(spark, f"{base}/rows", stored, upto=number)
+        days = _days_of(rows.where(F.col("v").startswith(f"{number:012d}.")))
+        versioned.write_version(count(rows.where(F.col("day").isin(days))), f"{base}/counts", number, ("day",))
 
-    query = (
-        agg.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    run_batches(stream_table(spark, source, table, files_per_batch), checkpoint, update)
+    counts = versioned.read_versions(spark, f"{base}/counts", schema)
+    newest = counts.groupBy("day").agg(F.max("v").alias("v"))
+    return counts.join(newest, ["day", "v"]).drop("v")
 
 
 def daily_source_sessions(
     spark: SparkSession, source: str, base: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running distinct sessions per (day, utm_source); late sessions update their day."""
-    sessions = stream_table(spark, source, "website_sessions", files_per_batch)
-    agg = (
-        sessions.dropDuplicates(["website_session_id"])
-        .groupBy(F.to_date("created_at").alias("day"), "utm_source")
-        .agg(F.count(F.lit(1)).alias("sessions"))
-    )
-    _complete_to_versions(agg, base, checkpoint)
-    schema = T.StructType(
-        [
-            T.StructField("day", T.DateType()),
-            T.StructField("utm_source", T.StringType()),
-            T.StructField("sessions", T.LongType()),
-        ]
-    )
-    return versioned.latest(spark, base, schema)
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.select("day", "utm_source", "website_session_id").distinct().groupBy("day", "utm_source").agg(F.count(F.lit(1)).alias("sessions"))
+
+    fields = [T.StructField("utm_source", T.StringType()), T.StructField("sessions", T.LongType())]
+    return _count_by_day(spark, source, "website_sessions", base, checkpoint, files_per_batch, count, fields)
 
 
 def hourly_revenue(
     spark: SparkSession, source: str, base: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Orders and revenue per clock hour of order time, each order counted once."""
-    orders = stream_table(spark, source, "store_orders", files_per_batch)
-    agg = (
-        orders.dropDuplicates(["order_id"])
-        .groupBy(F.window("created_at", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("price_usd").alias("revenue"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "orders",
-            "revenue",
-        )
-    )
-    _complete_to_versions(agg, base, checkpoint)
-    schema = T.StructType(
-        [
-            T.StructField("window_start", T.TimestampNTZType()),
-            T.StructField("window_end", T.TimestampNTZType()),
-            T.StructField("orders", T.LongType()),
-            T.StructField("revenue", T.DecimalType(22, 2)),
-        ]
-    )
-    return versioned.latest(spark, base, schema)
+
+    def count(rows: DataFrame) -> DataFrame:
+        orders = rows.select("day", "order_id", F.window("created_at", "1 hour")["start"].alias("window_start"), "price_usd").distinct()
+        return orders.groupBy("day", "window_start").agg(F.count(F.lit(1)).alias("orders"), F.sum("price_usd").alias("revenue"))
+
+    fields = [T.StructField("window_start", T.TimestampNTZType()), T.StructField("orders", T.LongType()), T.StructField("revenue", T.DecimalType(22, 2))]
+    hours = _count_by_day(spark, source, "store_orders", base, checkpoint, files_per_batch, count, fields)
+    return hours.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "orders", "revenue")
 
 
 def daily_page_views(
@@ -116,98 +108,70 @@ def daily_page_views(
 ) -> DataFrame:
     """Distinct views and viewing sessions per (day, URL as stored).
 
-    Two deduplicating aggregations over the same stream: views by view id, sessions by
-    (day, URL, session). Each keeps one small table of counts; the result joins them.
+    Views fold to one row per session and page before they meet under their page, so a crawler's
+    views of one page are spread over many tasks.
     """
-    key_schema = [T.StructField("day", T.DateType()), T.StructField("pageview_url", T.StringType())]
-    parts = {}
-    for name, dedupe_on in (
-        ("views", ["website_pageview_id"]),
-        ("sessions", ["day", "pageview_url", "website_session_id"]),
-    ):
-        views = stream_table(spark, source, "website_pageviews", files_per_batch).withColumn(
-            "day", F.to_date("created_at")
-        )
-        agg = views.dropDuplicates(dedupe_on).groupBy("day", "pageview_url").agg(F.count(F.lit(1)).alias(name))
-        _complete_to_versions(agg, f"{base}/{name}", f"{checkpoint}/{name}")
-        schema = T.StructType(key_schema + [T.StructField(name, T.LongType())])
-        parts[name] = versioned.latest(spark, f"{base}/{name}", schema)
-    return parts["views"].join(parts["sessions"], ["day", "pageview_url"], "full").select(
-        "day",
-        "pageview_url",
-        F.coalesce("views", F.lit(0)).alias("views"),
-        F.coalesce("sessions", F.lit(0)).alias("sessions"),
-    )
 
+    def count(rows: DataFrame) -> DataFrame:
+        page = ["day", "pageview_url"]
+        views = rows.select(*page, "website_session_id", "website_pageview_id").distinct()
+        sessions = views.groupBy(*page, "website_session_id").agg(F.count(F.lit(1)).alias("views"))
+        return sessions.groupBy(*page).agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("sessions"))
 
-def _instant(col: str):
-    """A shop-local wall-clock time as an instant read as UTC, whatever the session zone.
+    fields = [T.StructField("pageview_url", T.StringType()), T.StructField("views", T.LongType()), T.StructField("sessions", T.LongType())]
+    return _count_by_day(spark, source, "website_pageviews", base, checkpoint, files_per_batch, count, fields)
 
-    Watermarks need zoned timestamps; counting microseconds from the epoch keeps the
-    conversion free of daylight-saving shifts.
-    """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(col)))
+
+def _pairs(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order with its session, if placed within a day of the session's start."""
+    s = sessions.select("website_session_id", F.col("at").alias("session_at")).distinct()
+    o = orders.select("website_session_id", "order_id", F.col("at").alias("order_at")).distinct()
+    within: Column = F.col("order_at").between(F.col("session_at"), F.col("session_at") + F.expr("INTERVAL 1 DAY"))
+    minutes = F.timestamp_diff("MINUTE", F.col("session_at"), F.col("order_at")).cast("bigint")
+    return s.join(o, "website_session_id").where(within).select(
+        "website_session_id", "order_id", "session_at", "order_at", minutes.alias("minutes_to_order")
+    )
 
 
 def session_order_match(
     spark: SparkSession,
     sessions_source: str,
     orders_source: str,
-    table_path: str,
+    base: str,
     checkpoint: str,
-    max_delay: str = "30 days",
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Pair each order with its session when placed within one day of the session start.
 
-    Both streams carry a watermark of ``max_delay``: join state is kept only while a
-    match is still possible (a session for one day plus the delay), and rows later than
-    the delay relative to the newest seen time are the only ones that can be missed.
+    Both tables run as one stream. A batch's sessions are matched with all stored orders of their
+    own day and the next, and its orders with all stored sessions of their day and the one before:
+    whichever of the two comes last, and however late, finds the other.
     """
-    s = (
-        stream_table(spark, sessions_source, "website_sessions", files_per_batch)
-        .select(
-            F.col("website_session_id").alias("s_id"),
-            F.col("created_at").alias("session_at"),
-            _instant("created_at").alias("s_ts"),
-        )
-        .withWatermark("s_ts", max_delay)
-        .dropDuplicatesWithinWatermark(["s_id"])
+    sessions = stream_table(spark, sessions_source, "website_sessions", files_per_batch)
+    orders = stream_table(spark, orders_source, "store_orders", files_per_batch)
+    day = F.to_date("created_at").alias("day")
+    both = sessions.select("website_session_id", F.lit(None).cast("bigint").alias("order_id"), F.col("created_at").alias("at"), day).unionByName(
+        orders.select("website_session_id", "order_id", F.col("created_at").alias("at"), day)
     )
-    o = (
-        stream_table(spark, orders_source, "store_orders", files_per_batch)
-        .select(
-            "order_id",
-            F.col("website_session_id").alias("o_sid"),
-            F.col("created_at").alias("order_at"),
-            _instant("created_at").alias("o_ts"),
-        )
-        .withWatermark("o_ts", max_delay)
-        .dropDuplicatesWithinWatermark(["order_id"])
+    found = T.StructType.fromDDL(
+        "website_session_id bigint, order_id bigint, session_at timestamp_ntz, order_at timestamp_ntz, minutes_to_order bigint"
     )
-    pairs = s.join(
-        o,
-        (F.col("o_sid") == F.col("s_id"))
-        & (F.col("o_ts") >= F.col("s_ts"))
-        & (F.col("o_ts") <= F.col("s_ts") + F.expr("INTERVAL 1 DAY")),
-        "inner",
-    ).select(
-        F.col("s_id").alias("website_session_id"),
-        "order_id",
-        "session_at",
-        "order_at",
-        F.timestamp_diff("MINUTE", F.col("session_at"), F.col("order_at")).cast("bigint").alias("minutes_to_order"),
-    )
-    query = (
-        pairs.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(table_path)
-    )
-    run_to_end(query)
-    return spark.read.parquet(table_path).dropDuplicates(["website_session_id", "order_id"])
+
+    def match(batch: DataFrame, number: int) -> None:
+        versioned.write_version(batch, f"{base}/rows", number, ("day",))
+        rows = versioned.read_versions(spark, f"{base}/rows", both.schema, upto=number)
+        new = rows.where(F.col("v").startswith(f"{number:012d}."))
+
+        def stored(kind: str, step: int) -> DataFrame:
+            days = _days_of(new.where(f"order_id is {'not ' if kind == 'sessions' else ''}null"))
+            near = {d + timedelta(days=k) for d in days for k in (0, step)}
+            return rows.where(F.col("day").isin(list(near))).where(f"order_id is {'not ' if kind == 'orders' else ''}null")
+
+        pairs = _pairs(new.where("order_id is null"), stored("orders", 1)).unionByName(_pairs(stored("sessions", -1), new.where("order_id is not null")))
+        versioned.write_version(pairs.distinct(), f"{base}/pairs", number)
+
+    run_batches(both, checkpoint, match)
+    return versioned.read_versions(spark, f"{base}/pairs", found).select(*found.names).distinct()
 
 
 def upsert_orders(
@@ -221,21 +185,11 @@ def upsert_orders(
     """Merge the order stream, batch by batch in file order, into a table keyed by order_id.
 
     The table keeps id-range parts; a batch rewrites only the ranges its ids fall in
-    (see :class:`~storefront.sources.versioned.RangeTable`). Within a batch the row that
-    comes last in file order wins.
+    (see :class:`~storefront.sources.versioned.RangeTable`). Within a batch the row of the newest
+    file wins, and within a file the last row.
     """
-    orders = stream_table(spark, source, "store_orders", files_per_batch)
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    orders = stream_table(spark, source, "store_orders", files_per_batch).select("*", place.alias("_place"))
     table = versioned.RangeTable(base, "order_id", ORDERS, range_size)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.withColumn("_pos", F.monotonically_increasing_id())
-        table.merge(ordered, batch_id, order_col="_pos")
-
-    query = (
-        orders.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    run_batches(orders, checkpoint, lambda batch, number: table.merge(batch, number, order_col="_place"))
     return table.read(spark)

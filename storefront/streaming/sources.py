@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.sources.schemas import TABLES
@@ -28,6 +30,11 @@ def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: in
     return reader.parquet(path)
 
 
+def run_batches(rows: DataFrame, checkpoint: str, work: Callable[[DataFrame, int], None]) -> None:
+    """Pass all that has arrived to ``work``, batch by batch; ``work`` gets a batch again if it didn't finish."""
+    run_to_end(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(work).trigger(availableNow=True).start())
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()

@@ -3,6 +3,8 @@
 import pytest
 
 from storefront import jobs
+from storefront.plans import reports
+from storefront.sources.store import load_store
 from tests.shop_fixture import write_shop
 
 
@@ -97,3 +99,40 @@ def test_clickthrough_counts_a_session_in_two_months(spark, shop):
 
 def test_repeated_addon_counts_once(spark, shop):
     assert rows(spark, shop, "cross_sell_matrix") == [(1, 2, 0, 1, 0, 0, 0.0, 0.5, 0.0, 0.0)]
+
+
+def test_campaigns_and_devices_of_one_source(spark, shop):
+    assert rows(spark, shop, "monthly_campaign_split") == [(2012, 6, 2, 1, 0, 0), (2012, 7, 2, 0, 0, 0)]
+    assert rows(spark, shop, "monthly_device_split") == [(2012, 6, 1, 0, 1, 1), (2012, 7, 1, 0, 1, 0)]
+
+
+def test_monthly_channels_tell_organic_from_direct(spark, shop):
+    assert rows(spark, shop, "monthly_channel_sessions") == [(2012, 6, 2, 0, 0, 0), (2012, 7, 2, 0, 0, 0), (2012, 10, 0, 0, 1, 1)]
+
+
+def test_channel_conversion_is_null_without_sessions(spark, shop):
+    assert rows(spark, shop, "quarterly_channel_conversion") == [
+        (2012, 2, 0.5, None, None, None, None),
+        (2012, 3, 0.0, None, None, None, None),
+        (2012, 4, None, None, 1.0, 1.0, 0.0),
+        (2014, 4, None, None, None, None, None),
+    ]
+
+
+def test_funnel_flags_per_session(spark, shop):
+    assert sorted(rows(spark, shop, "funnel_flags")) == [
+        (1, 1, 1, 1, 0, 0, 0, 0, 0),
+        (2, 0, 1, 1, 0, 1, 0, 0, 0),
+        (3, 0, 0, 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_report_runs_write_every_report(spark, shop, scratch):
+    store = load_store(spark, shop)
+    for run, one, want in (
+        (reports.traffic_analysis_report, "monthly_device_split", [(2012, 6, 1, 0, 1, 1), (2012, 7, 1, 0, 1, 0)]),
+        (reports.growth_analysis_report, "products_sold", [(1,), (2,)]),
+    ):
+        counts = run(store, scratch).collect()
+        assert all(spark.read.parquet(f"{scratch}/{r.report}").count() == r.rows for r in counts)
+        assert sorted(map(tuple, spark.read.parquet(f"{scratch}/{one}").collect())) == want

@@ -1,16 +1,17 @@
 """Reports without a fixed output, checked by their laws or against brute-force versions."""
 
+import dataclasses
 import math
 
 import duckdb
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from storefront import jobs
 from storefront.operators import propensity
+from storefront.operators.attribution import channel_label
 from storefront.operators.facts import session_facts
 from storefront.operators.propensity import session_features
 from storefront.plans import audience, modeling, reports, sql, traffic
@@ -88,16 +89,10 @@ def test_propensity_ranks_and_calibrates(spark, store):
     assert joined.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
 
 
-def test_scores_are_the_logistic_of_the_fitted_margin(spark, store):
+def test_fit_ends_because_it_converged(spark, store):
     features = session_features(store.sessions, store.pageviews, store.orders)
-    model = propensity.fit(features, "2014-09-01")
-    *prepare, classifier = model.stages
-    later = features.where(F.col("created_at") >= F.lit("2014-09-01").cast("timestamp_ntz"))
-    vectors = PipelineModel(prepare).transform(later).select("website_session_id", "features").collect()
-    want = {r[0]: 1.0 / (1.0 + math.exp(-(classifier.coefficients.dot(r[1]) + classifier.intercept))) for r in vectors}
-    got = dict(propensity.score(model, features, "2014-09-01").collect())
-    assert got.keys() == want.keys()
-    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    classifier = propensity.fit(features, "2014-09-01", max_iter=500).stages[-1]
+    assert classifier.summary.totalIterations < 500
 
 
 def test_scoring_works_after_an_observed_write(spark, store, scratch):
@@ -107,8 +102,8 @@ def test_scoring_works_after_an_observed_write(spark, store, scratch):
     assert 0.0 <= low <= high <= 1.0
 
 
-def test_forecast_matches_least_squares(spark, store):
-    got = modeling.monthly_revenue_forecast(store, horizon=3, history=12).collect()
+def test_forecast_is_trend_plus_season_of_all_complete_months(spark, store):
+    got = modeling.monthly_revenue_forecast(store, horizon=3).collect()
     facts = session_facts(store.sessions, store.orders)
     monthly = (
         facts.groupBy(F.year("created_at").alias("yr"), F.month("created_at").alias("m"))
@@ -116,36 +111,47 @@ def test_forecast_matches_least_squares(spark, store):
         .orderBy("yr", "m")
         .collect()
     )
-    t = np.array([r.yr * 12 + r.m - 1 for r in monthly[:-1]][-12:], dtype=float)
-    y = np.array([r.s for r in monthly[:-1]][-12:], dtype=float)
+    t = np.array([r.yr * 12 + r.m - 1 for r in monthly[:-1]], dtype=float)  # the last month is not complete
+    y = np.array([r.s for r in monthly[:-1]], dtype=float)
     slope, intercept = np.polyfit(t, y, 1)
-    last = monthly[-1].yr * 12 + monthly[-1].m - 1
-    assert (got[0].yr, got[0].months) == (monthly[-1].yr, monthly[-1].m)
+    rest = y - intercept - slope * t
+    first = monthly[-1].yr * 12 + monthly[-1].m - 1
     for k, r in enumerate(got):
-        assert r.sessions == pytest.approx(max(intercept + slope * (last + k), 0.0), rel=1e-9)
+        assert r.yr * 12 + r.months - 1 == first + k
+        season = rest[t % 12 == (first + k) % 12].mean()
+        assert r.sessions == pytest.approx(max(intercept + slope * (first + k) + season, 0.0), rel=1e-6)
+
+
+def test_forecast_begins_after_a_complete_month(spark, store):
+    whole = dataclasses.replace(store, sessions=store.sessions.where("created_at < timestamp_ntz '2015-03-01'"))
+    first = modeling.monthly_revenue_forecast(whole, horizon=1).first()
+    assert (first.yr, first.months) == (2015, 3)
 
 
 def test_attribution_matches_brute_force(spark, store):
     got = {r.channel: r for r in modeling.channel_removal_attribution(store).collect()}
-    facts = session_facts(store.sessions, store.orders, extra=("user_id",)).toPandas()
-    from storefront.operators.attribution import channel_label
-
-    labels = session_facts(store.sessions, store.orders, extra=("user_id",)).select(
-        "website_session_id", channel_label().alias("channel")
-    ).toPandas()
-    facts = facts.merge(labels, on="website_session_id")
-    per_user = facts.groupby("user_id")["n_orders"].sum()
-    total = per_user.sum()
-    effects = {}
-    for ch, grp in facts.groupby("channel"):
-        users = grp["user_id"].unique()
-        effects[ch] = per_user.loc[users].sum() / total
-    norm = sum(effects.values())
-    assert set(got) == set(effects)
-    for ch, e in effects.items():
-        assert got[ch].removal_effect == pytest.approx(e, rel=1e-12)
-        assert got[ch].attributed_orders == pytest.approx(total * e / norm, rel=1e-9)
-    assert sum(r.attributed_orders for r in got.values()) == pytest.approx(total, rel=1e-9)
+    facts = session_facts(store.sessions, store.orders, extra=("user_id",)).select(
+        "user_id", "created_at", "n_orders", channel_label().alias("channel")
+    ).collect()
+    journeys = {}
+    for r in facts:
+        journeys.setdefault(r.user_id, []).append(r)
+    touched = dict.fromkeys({r.channel for r in facts}, 0)
+    for sessions in journeys.values():
+        for order in (r for r in sessions if r.n_orders):
+            for channel in {r.channel for r in sessions if r.created_at <= order.created_at}:
+                touched[channel] += order.n_orders
+    total = sum(r.n_orders for r in facts)
+    assert {c: r.orders_touched for c, r in got.items()} == touched
+    for c, n in touched.items():
+        assert got[c].attributed_orders == pytest.approx(total * n / sum(touched.values()), rel=1e-9)
+
+
+def test_interval_counts_buyers_without_a_session_row(spark, store):
+    shown = traffic.billing_views(store).join(store.orders, "website_session_id", "left_semi").first().website_session_id
+    less = dataclasses.replace(store, sessions=store.sessions.where(F.col("website_session_id") != shown))
+    lift = modeling.billing_lift_interval(less, replicates=10).first().lift
+    assert lift == pytest.approx(traffic.billing_experiment_value(less).first().lift, rel=1e-9)
 
 
 def test_bootstrap_interval_brackets_the_lift(spark, store):

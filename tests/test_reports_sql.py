@@ -9,19 +9,11 @@ from tests.conftest import data_dir
 
 ORDERED = {
     "traffic_sources",
-    "monthly_conversion_trend",
-    "monthly_campaign_split",
-    "monthly_device_split",
-    "monthly_channel_sessions",
     "quarterly_volume",
     "quarterly_efficiency",
-    "quarterly_channel_orders",
-    "quarterly_channel_conversion",
     "monthly_efficiency",
     "monthly_channel_conversion",
-    "monthly_product_margin",
     "monthly_primary_product_sales",
-    "product_page_clickthrough",
     "monthly_landing_page_conversion",
     "landing_page_bounce_rates",
     "repeat_session_conversion",

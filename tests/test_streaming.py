@@ -3,9 +3,15 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
+from storefront import jobs
+from storefront.plans import sql
 from storefront.sources import versioned
 from storefront.sources.schemas import ORDERS, PAGEVIEWS, SESSIONS
 from storefront.streaming import jobs as streams
+from tests.compare import duckdb_result, rows_of, same_rows
+from tests.conftest import data_dir
 
 D = dt.datetime
 
@@ -130,6 +136,65 @@ def test_session_order_match_across_batches(spark, scratch):
     assert got == [(1, 10, 30), (2, 12, 0)]
 
 
+def test_session_order_match_finds_partners_years_later(spark, scratch):
+    sessions = _two_batches(
+        spark, scratch + "/s", SESSIONS, [_session(1, D(2015, 3, 1), None)], [_session(2, D(2012, 4, 1, 23), None)]
+    )
+    orders = _two_batches(
+        spark,
+        scratch + "/o",
+        ORDERS,
+        [_order(20, 2, D(2012, 4, 2, 1), "1.00"), _order(10, 1, D(2015, 3, 1, 1), "1.00")],
+        [_order(21, 2, D(2012, 4, 1, 23, 5), "1.00"), _order(22, 2, D(2012, 4, 2, 23, 0, 1), "1.00")],
+    )
+    for _ in range(2):  # the second run has nothing new to do
+        out = streams.session_order_match(spark, sessions, orders, scratch + "/t", scratch + "/ck", files_per_batch=1)
+        assert sorted((r["website_session_id"], r["order_id"]) for r in out.collect()) == [(1, 10), (2, 20), (2, 21)]
+
+
+def test_split_tables_give_all_pairs_across_restarts(spark, scratch):
+    source = data_dir("odd")
+    for table in ("website_sessions", "store_orders"):
+        rows = spark.read.parquet(f"{source}/{table}.parquet").coalesce(1).withColumn("n", F.monotonically_increasing_id())
+        part = F.floor(F.col("n") * 4 / rows.count())
+        for i in range(4):
+            rows.where(part == i).drop("n").coalesce(1).write.parquet(f"{scratch}/stage/{table}/{i}")
+        os.makedirs(f"{scratch}/{table}.parquet")
+    for parts in ((0, 1), (2, 3)):
+        for table in ("website_sessions", "store_orders"):
+            for i in parts:
+                folder = f"{scratch}/stage/{table}/{i}"
+                (name,) = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+                os.rename(f"{folder}/{name}", f"{scratch}/{table}.parquet/{i}.parquet")
+        out = streams.session_order_match(
+            spark, f"{scratch}/website_sessions.parquet", f"{scratch}/store_orders.parquet", scratch + "/t", scratch + "/ck", files_per_batch=1
+        )
+    want = duckdb_result(source, sql.statement("stream_session_order_match"))
+    assert same_rows([tuple(r) for r in out.collect()], rows_of(want)) is None
+
+
+def test_registered_job_picks_up_new_files_and_keeps_the_rest(spark, scratch):
+    folder = f"{scratch}/store_orders.parquet"
+    os.makedirs(folder)
+    for i, rows in enumerate(([_order(1, 1, D(2013, 5, 1), "10.00")], [_order(2, 2, D(2013, 5, 1), "20.00")])):
+        _drop(spark, f"{scratch}/stage{i}", "part", rows, ORDERS)
+        _files(spark, f"{scratch}/stage{i}")
+        (name,) = [f for f in os.listdir(f"{scratch}/stage{i}") if f.endswith(".parquet")]
+        os.rename(f"{scratch}/stage{i}/{name}", f"{folder}/{i}.parquet")
+        for job in (jobs.upsert_orders, jobs.ingest_orders):
+            assert sorted(r.order_id for r in job(spark, scratch).collect()) == list(range(1, i + 2))
+            assert job(spark, scratch).count() == i + 1
+
+
+def test_upsert_keeps_the_newest_file_of_a_batch(spark, scratch):
+    old, new = [_order(1, 1, D(2013, 5, 1), "10.00")], [_order(1, 1, D(2013, 5, 1), "25.00")]
+    src = _two_batches(spark, scratch, ORDERS, old, new + [_order(i, i, D(2013, 5, 1), "1.00") for i in range(2, 5000)])
+    for i, f in enumerate(sorted(f for f in os.listdir(src) if f.endswith(".parquet"))):
+        os.utime(os.path.join(src, f), (1_600_000_000 + i, 1_600_000_000 + i))
+    out = streams.upsert_orders(spark, src, scratch + "/t", scratch + "/ck")
+    assert [float(r.price_usd) for r in out.where("order_id = 1").collect()] == [25.0]
+
+
 def test_upsert_replaces_and_replays_safely(spark, scratch):
     src = _two_batches(
         spark,
