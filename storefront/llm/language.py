@@ -70,7 +70,8 @@ def train(
     ).where("text is not null and lang is not null")
     totals = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("total"))
     position = F.pmod(F.xxhash64(F.coalesce("key", F.lit("")), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.join(totals, "lang").where(position * F.col("total") < rows_per_language).select("text", "lang")
+    # one row per language: far smaller than the model, which has a column for each
+    sample = labelled.join(F.broadcast(totals), "lang").where(position * F.col("total") < rows_per_language).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
