@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storefront.operators import clickstream, cohorts, products, refunds
 from storefront.plans import audience, growth, modeling, reports, store_checks, traffic
 from storefront.runtime import job_dir, run_dir
 from storefront.sources.ingest import ingest_table
-from storefront.sources.store import load_store, table_path
+from storefront.sources.store import load_store, read_table, table_path
+from storefront.sources.versioned import publish
 from storefront.streaming import jobs as streams
 
 
@@ -297,3 +299,38 @@ def landing_page_bounce_rates(spark: SparkSession, location: str) -> DataFrame:
 
 def repeat_session_conversion(spark: SparkSession, location: str) -> DataFrame:
     return audience.repeat_session_conversion(load_store(spark, location))
+
+
+def reconcile_refunds(spark: SparkSession, location: str) -> DataFrame:
+    """Write net revenue per order into the job's own folder, and rejected refunds beside it."""
+    store, out = load_store(spark, location), job_dir(spark, "reconcile_refunds", location)
+    net, rejected = refunds.settle(read_table(spark, location, "order_item_refunds"), store.items, store.orders)
+    publish(rejected, out + "/quarantine")
+    return publish(net, out + "/table")
+
+
+def monthly_product_refund_rates(spark: SparkSession, location: str) -> DataFrame:
+    return refunds.product_refund_rates(load_store(spark, location).items, read_table(spark, location, "order_item_refunds"), "month")
+
+
+def clean_clickstream(spark: SparkSession, location: str) -> DataFrame:
+    """Write clean journeys into the job's own folder, and the views of crawlers beside them."""
+    out = job_dir(spark, "clean_clickstream", location)
+    clean, crawled = clickstream.clean_journeys(load_store(spark, location).pageviews)
+    publish(crawled, out + "/crawlers")
+    return publish(clean, out + "/table")
+
+
+def abandoned_carts(spark: SparkSession, location: str) -> DataFrame:
+    store = load_store(spark, location)
+    return clickstream.abandoned_carts(store.sessions, store.pageviews, store.orders)
+
+
+def acquisition_cohort_value(spark: SparkSession, location: str) -> DataFrame:
+    store = load_store(spark, location)
+    return cohorts.acquisition_value(store.sessions, store.orders)
+
+
+def product_launch_impact(spark: SparkSession, location: str) -> DataFrame:
+    store = load_store(spark, location)
+    return products.launch_impact(store.products, store.sessions, store.orders, store.items)

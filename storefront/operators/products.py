@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions.segments import period_columns, ratio
+from storefront.operators.facts import order_totals
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
@@ -90,3 +91,43 @@ def cross_sell(orders: DataFrame, items: DataFrame, products: Sequence[int]) ->
         *[f"xsell_p{p}" for p in products],
         *[ratio(F.col(f"xsell_p{p}"), F.col("orders")).alias(f"p{p}_xsell_rt") for p in products],
     ).orderBy("primary_product_id")
+
+
+def launch_impact(products: DataFrame, sessions: DataFrame, orders: DataFrame, items: DataFrame, days: int = 30) -> DataFrame:
+    """Per product: sessions, their orders and revenue in the ``days`` before and after its launch.
+
+    ``orders_with_product`` are orders of the later window with a line of the product. Sessions
+    meet launches on the stretch of ``days`` days that they fall in, which at most three stretches
+    around a launch can match, so the join is an equality join however many products there are.
+    """
+    span = F.make_dt_interval(F.lit(days))
+    stretch = lambda time: F.floor(F.unix_date(time.cast("date")) / days)
+    launched = F.col("launched_at")
+    launches = products.select("product_id", F.col("created_at").alias("launched_at")).distinct()
+    windows = launches.withColumn("stretch", F.explode(F.sequence(stretch(launched - span), stretch(launched + span))))
+    visits = sessions.select("website_session_id", "created_at").distinct().withColumn("stretch", stretch(F.col("created_at")))
+    near = visits.join(windows, "stretch").where((F.col("created_at") >= launched - span) & (F.col("created_at") < launched + span))
+
+    lines = items.select("order_id", "product_id").distinct()
+    holding = (
+        orders.select("order_id", "website_session_id").distinct().join(lines, "order_id")
+        .groupBy("website_session_id", "product_id").agg(F.count(F.lit(1)).alias("n_holding"))
+    )
+    trade = near.join(order_totals(orders), "website_session_id", "left").join(holding, ["website_session_id", "product_id"], "left")
+    after = F.col("created_at") >= launched
+    measures = [F.sum(F.when(after, F.col("n_holding"))).alias("orders_with_product")]
+    for name, inside in (("before", ~after), ("after", after)):
+        measures += [
+            F.count_if(inside).alias(f"sessions_{name}"),
+            F.sum(F.when(inside, F.col("n_orders"))).alias(f"orders_{name}"),
+            F.sum(F.when(inside, F.col("revenue"))).alias(f"revenue_{name}"),
+        ]
+    counts = ["sessions_before", "sessions_after", "orders_before", "orders_after", "orders_with_product"]
+    sums = trade.groupBy("product_id").agg(*measures)
+    return launches.join(sums, "product_id", "left").fillna(0, counts).select(
+        "product_id",
+        "launched_at",
+        *counts,
+        *[ratio(F.col(f"orders_{w}"), F.col(f"sessions_{w}")).alias(f"conv_rate_{w}") for w in ("before", "after")],
+        *[ratio(F.col(f"revenue_{w}"), F.col(f"sessions_{w}")).alias(f"revenue_per_session_{w}") for w in ("before", "after")],
+    )

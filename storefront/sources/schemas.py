@@ -1,4 +1,4 @@
-"""Declared schemas and keys of the five shop tables."""
+"""Declared schemas and keys of the shop's tables."""
 
 from __future__ import annotations
 
@@ -53,6 +53,15 @@ ORDER_ITEMS = T.StructType(
     ]
 )
 
+REFUNDS = T.StructType(
+    [
+        T.StructField("order_item_refund_id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("order_item_id", T.LongType()),
+        T.StructField("refund_amount_usd", MONEY),
+    ]
+)
+
 PRODUCTS = T.StructType(
     [
         T.StructField("product_id", T.IntegerType()),
@@ -67,5 +76,6 @@ TABLES: dict[str, tuple[T.StructType, str, str]] = {
     "website_pageviews": (PAGEVIEWS, "website_pageview_id", "created_at"),
     "store_orders": (ORDERS, "order_id", "created_at"),
     "order_items": (ORDER_ITEMS, "order_item_id", "created_at"),
+    "order_item_refunds": (REFUNDS, "order_item_refund_id", "created_at"),
     "products": (PRODUCTS, "product_id", "created_at"),
 }

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-SHOP_TABLES = ("website_sessions", "website_pageviews", "store_orders", "order_items", "products")
+SHOP_TABLES = ("website_sessions", "website_pageviews", "store_orders", "order_items", "order_item_refunds", "products")
 
 
 def data_dir(name: str) -> str:
