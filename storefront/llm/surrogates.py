@@ -1,7 +1,8 @@
 """Replace personal data and secrets with keyed surrogates of the same type and format.
 
 A surrogate depends on a secret key and on the value alone, so one value gets one surrogate
-throughout the collection and mentions stay linked. All distinct values are then checked
+throughout the collection and mentions stay linked. Persons are found by their title; further
+mentions of their names in the same text are replaced too, with or without one. All distinct values are then checked
 together: where two share a surrogate, or a surrogate is itself a value of the collection,
 one of them is dealt anew until all are distinct. Only documents with findings meet the
 table of values; the others pass unchanged and are never shuffled.
@@ -25,9 +26,10 @@ from storefront.runtime import ensure_checkpoint_dir
 
 MALE_TITLES = ["Mr", "Herr", "Señor", "Monsieur", "Господин"]
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Mme", "Госпожа"]
+OTHER_TITLES = ["Dr", "Prof", "Professor", "Доктор", "Профессор"]
 
-_TITLES = "|".join(sorted(MALE_TITLES + FEMALE_TITLES, key=len, reverse=True))
-_NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_A-ZА-Я]+"
+_TITLES = "|".join(sorted(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES, key=len, reverse=True))
+_NAME = rf"(?!(?:{_TITLES})\b)[^\W\d_a-zа-яß-ÿ][^\W\d_A-ZА-Я]+"
 _PATTERN = re.compile(
     r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<cloud_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)"
@@ -36,7 +38,9 @@ _PATTERN = re.compile(
     r"|(?<!\w)(?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4})(?!\w)"
     r"|(?<![\w.])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w)"
 )
-_PERSON = re.compile(rf"\b(?P<title>{_TITLES})\b\.? (?P<first>{_NAME})(?: (?P<last>{_NAME}))?")
+_PERSON = re.compile(rf"\b(?P<title>{_TITLES})\b\.? (?:(?:{_TITLES})\b\.? )*(?P<first>{_NAME})(?: (?P<last>{_NAME}))?")
+#: What may follow a name within the word, as in "Millers".
+_CASE_ENDING = "(?:s|S|а|у|е|ы|ом|ым|ой|ов)?"
 _TRIGGER = np.zeros(256, dtype=bool)
 _TRIGGER[list(b"0123456789@=:")] = True
 
@@ -55,15 +59,27 @@ def find(text: str) -> list[tuple[str, str, int, int]]:
     for m in _PATTERN.finditer(text):
         kind = m.lastgroup if m.lastgroup != "gap" else "card"
         out.append((kind, m[kind], *m.span(kind)))
+    taken = bytearray(len(text))
+    for _, _, start, end in out:
+        taken[start:end] = b"\1" * (end - start)
+    names_found: dict[str, str] = {}
     for m in _PERSON.finditer(text):
-        gender = "male" if m["title"] in MALE_TITLES else "female"
+        gender = "male" if m["title"] in MALE_TITLES else "female" if m["title"] in FEMALE_TITLES else "other"
         script = "cyrillic" if "а" <= m["first"][1].lower() <= "я" else "latin"
         names = ["first", "last"] if m["last"] else ["first"]
         for part in names:
             # a lone name after a title is a family name, the same for all who bear it
             kind = f"{script}_{gender}_name" if part == "first" and m["last"] else f"{script}_family_name"
-            if not any(s < m.end(part) and m.start(part) < e for _, _, s, e in out):
+            if not any(taken[m.start(part) : m.end(part)]):
+                taken[m.start(part) : m.end(part)] = b"\1" * len(m[part])
                 out.append((kind, m[part], *m.span(part)))
+                names_found.setdefault(m[part], kind)
+    if names_found:
+        written = {form: name for name in names_found for form in (name.upper(), name)}
+        forms = "|".join(map(re.escape, sorted(written, key=len, reverse=True)))
+        for m in re.finditer(rf"(?<![^\W_])(?:{forms})(?={_CASE_ENDING}(?![^\W_]))", text):
+            if not any(taken[m.start() : m.end()]):
+                out.append((names_found[written[m[0]]], written[m[0]], *m.span()))
     return sorted(out, key=lambda x: x[2])
 
 
@@ -171,10 +187,12 @@ def replace(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
     pairs = values.join(dealt, ["kind", "value"]).groupBy("text_key").agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat_ws("\n", "kind", "value"), "surrogate"))).alias("surrogates")
     )
-    # pieces between findings, each followed by the finding's surrogate, then the rest
+    # pieces between findings, each followed by the finding's surrogate, then the rest; a name in capitals stays in capitals
+    dealt_for = lambda f: F.col("surrogates")[F.concat_ws("\n", f["kind"], f["value"])]
+    as_written = lambda f: F.substring(text, f["start"] + 1, f["end"] - f["start"]) == f["value"]
     piece = lambda f, i: F.concat(
         F.substring(text, F.when(i == 0, 0).otherwise(F.col("findings")[i - 1]["end"]) + 1, f["start"] - F.when(i == 0, 0).otherwise(F.col("findings")[i - 1]["end"])),
-        F.col("surrogates")[F.concat_ws("\n", f["kind"], f["value"])],
+        F.when(as_written(f), dealt_for(f)).otherwise(F.upper(dealt_for(f))),
     )
     last = F.element_at("findings", -1)["end"]
     rewritten = F.concat(F.array_join(F.transform("findings", piece), ""), F.substring(text, last + 1, F.length(text)))
