@@ -2,8 +2,8 @@
 
 Plain rules reject what is plainly bad. For the rest, a forest of random splits isolates
 unusual documents: the fewer splits part a document from the others, the more it stands out.
-The forest is fitted on a bounded sample, the threshold on labelled rows; both are small and
-broadcast, and one pass over the documents then counts, scores and decides.
+The forest is fitted on a bounded sample, its threshold on the scores of all labelled documents.
+The forest is small and broadcast, and one pass over the documents then counts, scores and decides.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Digits and repeated lines are left out: identifiers and boilerplate mark many good texts.
 RATES = ["symbols_per_word", "repeated_words", "upper_case", "punctuation", "mean_word_length"]
 
+#: Thresholds are multiples of one part in so many, which bounds the table of labelled scores.
+SCORE_STEPS = 1 << 20
+
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 _UPPER = np.zeros(256, dtype=bool)
@@ -139,14 +142,17 @@ def fit_forest(rows: np.ndarray, trees: int = 100, rows_per_tree: int = 256, see
 
 
 def calibrate(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, loss: float) -> float:
-    """The threshold that best parts good from bad rows, with at most a share ``loss`` of the good above it."""
-    if not good.any():
+    """The score that best parts good from bad rows, with at most a share ``loss`` of the good above it.
+
+    ``good`` and ``bad`` count the rows of each of the distinct ``scores``.
+    """
+    if not good.sum():
         return 1.0
-    kept = np.sort(scores[good])
-    at = np.unique(scores[good])
-    lost = 1 - np.searchsorted(kept, at, side="right") / len(kept)
-    caught = 1 - np.searchsorted(np.sort(scores[bad]), at, side="right") / max(bad.sum(), 1)
-    return float(at[np.argmax(np.where(lost <= loss, caught - lost, -2.0))])
+    order = np.argsort(scores)
+    lost = 1 - np.cumsum(good[order]) / good.sum()
+    caught = 1 - np.cumsum(bad[order]) / max(bad.sum(), 1)
+    usable = (good[order] > 0) & (lost <= loss)
+    return float(scores[order][np.argmax(np.where(usable, caught - lost, -2.0))])
 
 
 def fit(
@@ -158,7 +164,7 @@ def fit(
     max_rows: int = 10_000,
     good_rows_lost: float = 0.01,
 ) -> IsolationForest:
-    """Fit the forest on about ``max_rows`` documents and its threshold on those labelled among them.
+    """Fit the forest on about ``max_rows`` documents and its threshold on all labelled ones.
 
     The sample is chosen by a hash of the key, so it is the same in every run. Without labels of
     good rows (``quality`` 1) no threshold can be set and the forest rejects nothing.
@@ -166,14 +172,17 @@ def fit(
     share = F.pmod(F.xxhash64(F.col(key_col).cast("string"), F.lit("forest")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     total = docs.select(key_col).count()
     sample = docs.where(share * total < max_rows).select(F.col(key_col).alias("key"), F.col(text_col).alias("text"))
-    known = labels.groupBy(F.col(key_col).alias("key")).agg(F.min(quality_col).alias("good"))
     measured = map_texts(sample, [T.StructField("rates", T.ArrayType(T.DoubleType()))], lambda t: [pa.array(list(measure(t)[1]), pa.list_(pa.float64()))])
-    rows = measured.select(F.col("row.key").alias("key"), "rates").join(known, "key", "left").select("rates", F.coalesce("good", F.lit(-1)).alias("good"), "key").toArrow()
-    rates = np.array(rows["rates"].to_pylist(), dtype=float).reshape(-1, len(RATES))
-    good = rows["good"].to_numpy()
-    order = np.lexsort(rates.T)  # rows arrive in any order
-    forest = fit_forest(rates[order])
-    forest.threshold = calibrate(forest.score(rates), good == 1, good == 0, good_rows_lost)
+    rates = np.array(measured.select("rates").toArrow()["rates"].to_pylist(), dtype=float).reshape(-1, len(RATES))
+    forest = fit_forest(rates[np.lexsort(rates.T)])  # rows arrive in any order
+
+    shared = docs.sparkSession.sparkContext.broadcast(forest)
+    step = lambda t: [pa.array(np.ceil(shared.value.score(measure(t)[1]) * SCORE_STEPS).astype(np.int64))]
+    known = labels.groupBy(F.col(key_col).alias("key")).agg(F.min(quality_col).alias("good"))
+    texts = docs.select(F.col(key_col).alias("key"), F.col(text_col).alias("text"))
+    scored = map_texts(texts, [T.StructField("step", T.LongType())], step).select(F.col("row.key").alias("key"), "step")
+    counts = scored.join(known, "key").groupBy("step").agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") == 0).alias("bad")).toArrow()
+    forest.threshold = calibrate(counts["step"].to_numpy() / SCORE_STEPS, counts["good"].to_numpy(), counts["bad"].to_numpy(), good_rows_lost)
     return forest
 
 
