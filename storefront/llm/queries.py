@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import byte_bpe, decontamination, language, quality, surrogates, url_filter
+from storefront.llm import byte_bpe, decontamination, filter_audit, language, quality, spelling, surrogates, url_filter, vector_search
 from storefront.llm.near_copies import find_near_copies
 from storefront.llm.repeated_lines import remove_repeated_lines
 from storefront.llm.repeated_phrases import remove_repeated_phrases
@@ -108,3 +108,21 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document that repeat earlier lines, exactly or nearly, and what is left."""
     cut = remove_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("row.doc_id", "n_lines", "n_removed", sha256("kept_text").alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with the more frequent spelling that each is one edit away from; one run in 97 is misspelt on purpose."""
+    words = spelling.count_words(read(spark, folder, "documents"), typo_every=97)
+    return spelling.group_variants(words).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, at every step of every order."""
+    return filter_audit.audit(filter_audit.judge(read(spark, folder, "documents")), read(spark, folder, "labels"))
+
+
+def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten closest vectors of every hundredth one, by inner product of components in steps of 1/1024."""
+    vectors = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), vector_search.to_integers("embedding", 1024).alias("vector"))
+    found = vector_search.search(vectors.where("id % 100 = 0"), vectors, k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
