@@ -3,62 +3,66 @@
 Each version, a whole table or one batch of its rows, is written to ``<base>/v=<number>.<tag>``; it
 counts once Spark's commit has left ``_SUCCESS`` in it. Writing version ``n`` again after
 a crash or a replay is skipped when a complete version ``n`` exists, so applying the same
-micro-batch twice leaves the table unchanged, and nothing is ever deleted. The folder may live on any Hadoop file system.
+micro-batch twice leaves the table unchanged, and nothing is ever deleted. Batches that pile up are
+merged from time to time into one version, ``v=<number>.<tag>.merged``, which stands for all up to its number.
+The folder may live on any Hadoop file system.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"v=(\d+)\.")
+#: Batches after which a table's versions are merged.
+MERGE_EVERY = 32
 
+_VERSION = re.compile(r"v=(\d+)\.\w+(\.merged)?$")
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+def _folders(spark: SparkSession, base: str) -> list[tuple[int, bool, str]]:
+    """(number, merged, path) of all version folders, complete or not, from one listing."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().toString() for status in fs.listStatus(path)] if fs.exists(path) else []
+    found = ((_VERSION.search(name), name) for name in names)
+    return [(int(m[1]), bool(m[2]), name) for m, name in found if m]
 
-def complete_versions(spark: SparkSession, base: str) -> dict[int, str]:
-    """Version number -> folder, for every version whose write committed."""
-    jvm, fs = _fs(spark, base)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/v=*/_SUCCESS"))
-    out: dict[int, str] = {}
-    for status in found or []:
-        folder = status.getPath().getParent().toString()
-        m = _VERSION.search(folder.rsplit("/", 1)[-1] + ".")
-        if m:
-            out.setdefault(int(m.group(1)), folder)
-    return out
 
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
-def latest(spark: SparkSession, base: str, schema: T.StructType, below: int | None = None) -> DataFrame:
-    """The newest complete version (below ``below`` if given), or an empty table."""
-    versions = {n: p for n, p in complete_versions(spark, base).items() if below is None or n < below}
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(versions[max(versions)])
+
+def _newest(spark: SparkSession, base: str, merged: bool = False, upto: int | None = None) -> tuple[int, str] | None:
+    """The complete version with the highest number."""
+    ranked = sorted(((n, p) for n, m, p in _folders(spark, base) if m == merged and (upto is None or n <= upto)), reverse=True)
+    return next(((n, p) for n, p in ranked if _is_complete(spark, p)), None)
+
+
+def latest(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+    """The newest complete version, or an empty table."""
+    newest = _newest(spark, base)
+    return spark.read.schema(schema).parquet(newest[1]) if newest else spark.createDataFrame([], schema)
 
 
 def write_version(df: DataFrame, base: str, number: int, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` as version ``number`` unless a complete one exists; True if written."""
     spark = df.sparkSession
-    if number in complete_versions(spark, base):
+    if any(n == number and not merged and _is_complete(spark, p) for n, merged, p in _folders(spark, base)):
         return False
-    folder = f"{base}/v={number:012d}.{uuid.uuid4().hex[:8]}"
-    df.write.partitionBy(*partition_by).parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(f"{base}/v={number:012d}.{uuid.uuid4().hex[:8]}")
     return True
 
 
 def publish(df: DataFrame, base: str) -> DataFrame:
     """Write ``df`` as the newest version and read it back; earlier ones stay until it is complete."""
-    number = max(complete_versions(df.sparkSession, base), default=-1) + 1
-    write_version(df, base, number)
+    newest = _newest(df.sparkSession, base)
+    write_version(df, base, newest[0] + 1 if newest else 0)
     return latest(df.sparkSession, base, df.schema)
 
 
@@ -68,80 +72,35 @@ def read_versions(spark: SparkSession, base: str, schema: T.StructType, upto: in
     For tables whose versions each hold one batch of rows. ``schema`` includes the columns that
     the versions are partitioned by.
     """
-    folders = [p for n, p in complete_versions(spark, base).items() if upto is None or n <= upto]
+    start = _newest(spark, base, merged=True, upto=upto)
+    later = [(n, p) for n, merged, p in _folders(spark, base) if not merged and (upto is None or n <= upto) and (start is None or n > start[0])]
+    folders = [p for _, p in later if _is_complete(spark, p)] + ([start[1]] if start else [])
     whole = T.StructType([*schema.fields, T.StructField("v", T.StringType())])
     if not folders:
         return spark.createDataFrame([], whole)
     return spark.read.schema(whole).option("basePath", base).parquet(*folders)
 
 
-class RangeTable:
-    """A keyed table stored as id-range parts, merged by rewriting only touched ranges.
+def merge_versions(
+    spark: SparkSession,
+    base: str,
+    schema: T.StructType,
+    number: int,
+    fold: Callable[[DataFrame], DataFrame],
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """After every ``MERGE_EVERY`` batches, write ``fold`` of all versions up to ``number`` as one.
 
-    Rows live in parts keyed by ``range``, the key divided by ``range_size``; beyond ``MAX_RANGES``
-    parts the numbers start again, so that sparse ids don't make ever more of them. Version ``n`` is a
-    manifest (``<base>/manifest/v=<n>.<tag>``) naming, for every range, the folder that
-    holds its rows. Merging a batch rewrites the ranges its keys fall in and lists the
-    untouched ranges' previous folders unchanged, so when keys rise with time a batch of
-    new rows costs its own size rather than the table's. Versions commit through the
-    manifest's ``_SUCCESS``; replays of a committed version are skipped.
+    ``fold`` gets the rows with their ``v`` and drops what newer versions have replaced. Old folders
+    stay, so readers that began before are not disturbed.
     """
+    before = _newest(spark, base, merged=True, upto=number)
+    if (number + 1) % MERGE_EVERY or (before and before[0] == number):
+        return
+    rows = fold(read_versions(spark, base, schema, upto=number)).select(*schema.names)
+    rows.write.partitionBy(*partition_by).parquet(f"{base}/v={number:012d}.{uuid.uuid4().hex[:8]}.merged")
+
 
-    MAX_RANGES = 4096
-
-    def __init__(self, base: str, key: str, schema: T.StructType, range_size: int = 1 << 20):
-        self.base = base.rstrip("/")
-        self.key = key
-        self.schema = schema
-        self.range_size = range_size
-
-    def _manifest(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
-        versions = {
-            n: p
-            for n, p in complete_versions(spark, f"{self.base}/manifest").items()
-            if below is None or n < below
-        }
-        if not versions:
-            return None
-        return spark.read.parquet(versions[max(versions)])
-
-    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame:
-        manifest = self._manifest(spark, below)
-        if manifest is None:
-            return spark.createDataFrame([], self.schema)
-        paths = [r.path for r in manifest.select("path").distinct().collect()]
-        return spark.read.schema(self.schema).parquet(*paths).drop("range")
-
-    def merge(self, batch: DataFrame, number: int, order_col: str | None = None) -> bool:
-        """Upsert ``batch`` by key as version ``number``; False if it was committed before."""
-        spark = batch.sparkSession
-        if number in complete_versions(spark, f"{self.base}/manifest"):
-            return False
-        cols = [f.name for f in self.schema.fields]
-        if order_col is None:
-            incoming = batch.select(*cols).dropDuplicates([self.key])
-        else:
-            incoming = (
-                batch.groupBy(self.key)
-                .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_row"))
-                .select("_row.*")
-            )
-        part = F.pmod(F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint"), F.lit(self.MAX_RANGES))
-        incoming = incoming.withColumn("range", part)
-        touched = [r.range for r in incoming.select("range").distinct().collect()]
-        previous = self._manifest(spark, below=number)
-        old_paths = {} if previous is None else {r.range: r.path for r in previous.collect()}
-        kept = [old_paths[t] for t in touched if t in old_paths]
-        if kept:
-            before = spark.read.schema(self.schema).parquet(*kept).withColumn("range", part)
-            merged = before.join(incoming.select(self.key), self.key, "left_anti").unionByName(incoming)
-        else:
-            merged = incoming
-        data = f"{self.base}/data/v={number:012d}.{uuid.uuid4().hex[:8]}"
-        merged.repartition("range").write.partitionBy("range").parquet(data)
-        entries = dict(old_paths)
-        for t in touched:
-            entries[t] = f"{data}/range={t}"
-        manifest = spark.createDataFrame(sorted(entries.items()), "range bigint, path string")
-        write_version(manifest.coalesce(1), f"{self.base}/manifest", number)
-        return True
+def of_version(number: int) -> F.Column:
+    """Tells the rows that batch ``number`` brought."""
+    return F.col("v").startswith(f"{number:012d}.") & ~F.col("v").endswith(".merged")

@@ -1,8 +1,8 @@
 """Streaming jobs that survive restarts and never lose a late row.
 
-Each batch first writes its rows to a table of their own, split by day. What a batch changes is
-then worked out from the stored rows of the days it touches: resent rows carry the same time as
-the first copy, so a day holds all that is needed to drop copies, to count, and to match. Late
+Each batch first writes its rows to a table of their own, in folders by month and sorted by day. What a
+batch changes is then worked out from the stored rows of the days it touches: resent rows carry the same
+time as the first copy, so a day holds all that is needed to drop copies, to count, and to match. Late
 rows only make their own day count anew. Spark keeps no state between batches, whatever the
 number of ids seen, and the work of a batch follows the days it touches.
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from storefront.sources import versioned
 from storefront.sources.schemas import ORDERS, PAGEVIEWS, TABLES
 from storefront.streaming.sources import run_batches, stream_table
 
-DAY = T.StructField("day", T.DateType())
+DAY, MONTH = T.StructField("day", T.DateType()), T.StructField("month", T.DateType())
 
 
 def _days_of(rows: DataFrame) -> list:
@@ -32,22 +32,40 @@ def _days_of(rows: DataFrame) -> list:
     return [r.day for r in rows.select("day").distinct().collect()]
 
 
+def _on(days: list) -> Column:
+    """Rows of the given days; the months prune folders, and the days parts of files."""
+    return F.col("month").isin(sorted({d.replace(day=1) for d in days})) & F.col("day").isin(days)
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Rows with their month, in a few files a month: large months are split, small ones share a task."""
+    return rows.withColumn("month", F.trunc("day", "month")).hint("rebalance", "month").sortWithinPartitions("month", "day")
+
+
 def ingest_pageviews(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append each page view once, by id, to a table split by day; return the table."""
-    schema = T.StructType([*PAGEVIEWS.fields, DAY])
+    """Append each page view once, by id, to a table split by month; return the table."""
+    schema = T.StructType([*PAGEVIEWS.fields, DAY, MONTH])
 
     def append(batch: DataFrame, number: int) -> None:
         batch = batch.withColumn("day", F.to_date("created_at"))
-        written = versioned.read_versions(spark, table_path, schema, upto=number - 1).where(F.col("day").isin(_days_of(batch)))
-        new = batch.dropDuplicates(["website_pageview_id"]).join(written.select("website_pageview_id"), "website_pageview_id", "left_anti")
-        versioned.write_version(new.select(*schema.names), table_path, number, ("day",))
+        written = versioned.read_versions(spark, table_path, schema, upto=number - 1)
+        new = batch.dropDuplicates(["website_pageview_id"])
+        if written.take(1):
+            new = new.join(written.where(_on(_days_of(batch))).select("website_pageview_id"), "website_pageview_id", "left_anti")
+        versioned.write_version(_by_month(new).select(*schema.names), table_path, number, ("month",))
+        versioned.merge_versions(spark, table_path, schema, number, _by_month, ("month",))
 
     run_batches(stream_table(spark, source, "website_pageviews", files_per_batch), checkpoint, append)
     return versioned.read_versions(spark, table_path, schema).select(*PAGEVIEWS.names)
 
 
+def _newest_of_day(counts: DataFrame) -> DataFrame:
+    """The rows that the last version counting a day has of it."""
+    return counts.withColumn("newest", F.max("v").over(Window.partitionBy("day"))).where("v = newest").drop("newest")
+
+
 def _count_by_day(
     spark: SparkSession,
     source: str,
@@ -63,18 +81,19 @@ def _count_by_day(
     ``count`` gets the table's rows, copies included, with their ``day``, and returns ``day``
     and ``fields``.
     """
-    stored, schema = T.StructType([*TABLES[table][0].fields, DAY]), T.StructType([*fields, DAY])
+    stored, schema = T.StructType([*TABLES[table][0].fields, DAY, MONTH]), T.StructType([DAY, *fields])
 
     def update(batch: DataFrame, number: int) -> None:
-        versioned.write_version(batch.withColumn("day", F.to_date("created_at")), f"{base}/rows", number, ("day",))
+        batch = batch.withColumn("day", F.to_date("created_at"))
+        versioned.write_version(_by_month(batch), f"{base}/rows", number, ("month",))
         rows = versioned.read_versions(spark, f"{base}/rows", stored, upto=number)
-        days = _days_of(rows.where(F.col("v").startswith(f"{number:012d}.")))
-        versioned.write_version(count(rows.where(F.col("day").isin(days))), f"{base}/counts", number, ("day",))
+        days = _days_of(rows.where(versioned.of_version(number)))
+        versioned.write_version(count(rows.where(_on(days))).select(*schema.names), f"{base}/counts", number)
+        versioned.merge_versions(spark, f"{base}/rows", stored, number, _by_month, ("month",))
+        versioned.merge_versions(spark, f"{base}/counts", schema, number, _newest_of_day)
 
     run_batches(stream_table(spark, source, table, files_per_batch), checkpoint, update)
-    counts = versioned.read_versions(spark, f"{base}/counts", schema)
-    newest = counts.groupBy("day").agg(F.max("v").alias("v"))
-    return counts.join(newest, ["day", "v"]).drop("v")
+    return _newest_of_day(versioned.read_versions(spark, f"{base}/counts", schema)).drop("v")
 
 
 def daily_source_sessions(
@@ -157,39 +176,48 @@ def session_order_match(
         "website_session_id bigint, order_id bigint, session_at timestamp_ntz, order_at timestamp_ntz, minutes_to_order bigint"
     )
 
+    stored_schema = T.StructType([*both.schema.fields, MONTH])
+
     def match(batch: DataFrame, number: int) -> None:
-        versioned.write_version(batch, f"{base}/rows", number, ("day",))
-        rows = versioned.read_versions(spark, f"{base}/rows", both.schema, upto=number)
-        new = rows.where(F.col("v").startswith(f"{number:012d}."))
+        versioned.write_version(_by_month(batch), f"{base}/rows", number, ("month",))
+        rows = versioned.read_versions(spark, f"{base}/rows", stored_schema, upto=number)
+        new = rows.where(versioned.of_version(number))
 
         def stored(kind: str, step: int) -> DataFrame:
             days = _days_of(new.where(f"order_id is {'not ' if kind == 'sessions' else ''}null"))
             near = {d + timedelta(days=k) for d in days for k in (0, step)}
-            return rows.where(F.col("day").isin(list(near))).where(f"order_id is {'not ' if kind == 'orders' else ''}null")
+            return rows.where(_on(sorted(near))).where(f"order_id is {'not ' if kind == 'orders' else ''}null")
 
         pairs = _pairs(new.where("order_id is null"), stored("orders", 1)).unionByName(_pairs(stored("sessions", -1), new.where("order_id is not null")))
         versioned.write_version(pairs.distinct(), f"{base}/pairs", number)
+        versioned.merge_versions(spark, f"{base}/rows", stored_schema, number, _by_month, ("month",))
+        versioned.merge_versions(spark, f"{base}/pairs", found, number, lambda rows: rows.drop("v").distinct())
 
     run_batches(both, checkpoint, match)
     return versioned.read_versions(spark, f"{base}/pairs", found).select(*found.names).distinct()
 
 
 def upsert_orders(
-    spark: SparkSession,
-    source: str,
-    base: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-    range_size: int = 1 << 20,
+    spark: SparkSession, source: str, base: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Merge the order stream, batch by batch in file order, into a table keyed by order_id.
 
-    The table keeps id-range parts; a batch rewrites only the ranges its ids fall in
-    (see :class:`~storefront.sources.versioned.RangeTable`). Within a batch the row of the newest
-    file wins, and within a file the last row.
+    Each batch is appended with the place of its rows in the stream, and the table's row of an id is
+    the one with the last place: of the newest batch, there of the newest file, there the last row.
+    Merging old batches keeps only those rows.
     """
-    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
-    orders = stream_table(spark, source, "store_orders", files_per_batch).select("*", place.alias("_place"))
-    table = versioned.RangeTable(base, "order_id", ORDERS, range_size)
-    run_batches(orders, checkpoint, lambda batch, number: table.merge(batch, number, order_col="_place"))
-    return table.read(spark)
+    place = T.StructType.fromDDL("batch bigint, file_time timestamp, file string, row bigint")
+    schema = T.StructType([*ORDERS.fields, T.StructField("place", place)])
+    at = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    orders = stream_table(spark, source, "store_orders", files_per_batch).select(*ORDERS.names, at.alias("at"))
+
+    def last_rows(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").agg(F.max_by(F.struct(*schema.names), "place").alias("row")).select("row.*")
+
+    def append(batch: DataFrame, number: int) -> None:
+        placed = batch.withColumn("place", F.struct(F.lit(number).cast("bigint"), "at.*").cast(place))
+        versioned.write_version(last_rows(placed), base, number)
+        versioned.merge_versions(spark, base, schema, number, last_rows)
+
+    run_batches(orders, checkpoint, append)
+    return last_rows(versioned.read_versions(spark, base, schema)).select(*ORDERS.names)

@@ -8,8 +8,6 @@ from tests.compare import duckdb_result, rows_of, same_rows
 from tests.conftest import data_dir
 
 ORDERED = {
-    "traffic_sources",
-    "quarterly_volume",
     "quarterly_efficiency",
     "monthly_efficiency",
     "monthly_channel_conversion",

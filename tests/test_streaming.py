@@ -204,10 +204,29 @@ def test_upsert_replaces_and_replays_safely(spark, scratch):
         [_order(2, 2, D(2013, 5, 1), "25.00"), _order(3, 3, D(2013, 5, 2), "30.00")],
     )
     base, ck = scratch + "/t", scratch + "/ck"
-    out = streams.upsert_orders(spark, src, base, ck, files_per_batch=1, range_size=2)
+    out = streams.upsert_orders(spark, src, base, ck, files_per_batch=1)
     got = sorted((r["order_id"], float(r["price_usd"])) for r in out.collect())
     assert got == [(1, 10.0), (2, 25.0), (3, 30.0)]
     first_batch = spark.read.schema(ORDERS).parquet(os.path.join(src, sorted(os.listdir(src))[0]))
-    assert versioned.RangeTable(base, "order_id", ORDERS, 2).merge(first_batch, 0) is False
-    restarted = streams.upsert_orders(spark, src, base, ck, files_per_batch=1, range_size=2)
+    assert versioned.write_version(first_batch, base, 0) is False
+    restarted = streams.upsert_orders(spark, src, base, ck, files_per_batch=1)
     assert sorted((r["order_id"], float(r["price_usd"])) for r in restarted.collect()) == got
+
+
+def test_merged_versions_give_the_same_tables(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_EVERY", 2)
+    orders = [_order(i, i, D(2013, 5, 1 + i % 3, 9, i), f"{i}.00") for i in range(1, 7)]
+    orders += [_order(1, 1, D(2013, 5, 2, 9, 1), "99.00")]
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    for i, row in enumerate(orders):
+        _drop(spark, f"{scratch}/stage{i}", "part", [row], ORDERS)
+        _files(spark, f"{scratch}/stage{i}")
+        (name,) = [f for f in os.listdir(f"{scratch}/stage{i}") if f.endswith(".parquet")]
+        os.rename(f"{scratch}/stage{i}/{name}", f"{src}/{i}.parquet")
+        os.utime(f"{src}/{i}.parquet", (1_600_000_000 + i, 1_600_000_000 + i))
+    table = streams.upsert_orders(spark, src, f"{scratch}/upserts", f"{scratch}/ck1", files_per_batch=1)
+    assert {r.order_id: int(r.price_usd) for r in table.collect()} == {1: 99, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6}
+    assert sum(name.endswith(".merged") for name in os.listdir(f"{scratch}/upserts")) == 3
+    hours = streams.hourly_revenue(spark, src, f"{scratch}/hours", f"{scratch}/ck2", files_per_batch=1)
+    assert sorted((r.window_start.day, r.orders, int(r.revenue)) for r in hours.collect()) == [(1, 2, 9), (2, 3, 104), (3, 2, 7)]
