@@ -9,7 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.operators import clickstream, cohorts, products, refunds
+from storefront.operators import (
+    breaks,
+    clickstream,
+    cohorts,
+    drivers,
+    facts,
+    navigation,
+    products,
+    profiles,
+    reconciliation,
+    refunds,
+    survival,
+    touches,
+    visits,
+)
 from storefront.plans import audience, growth, modeling, reports, store_checks, traffic
 from storefront.runtime import job_dir, run_dir
 from storefront.sources.ingest import ingest_table
@@ -334,3 +348,67 @@ def acquisition_cohort_value(spark: SparkSession, location: str) -> DataFrame:
 def product_launch_impact(spark: SparkSession, location: str) -> DataFrame:
     store = load_store(spark, location)
     return products.launch_impact(store.products, store.sessions, store.orders, store.items)
+
+
+def last_paid_touch_credit(spark: SparkSession, location: str) -> DataFrame:
+    store = load_store(spark, location)
+    return touches.last_paid_touch(store.sessions, store.orders)
+
+
+def rolling_monthly_visitors(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct visitors of the last 28 days for each day; new sessions are summarised, old ones never read again."""
+    out = job_dir(spark, "rolling_monthly_visitors", location)
+    return streams.rolling_visitors(spark, table_path(location, "website_sessions"), out + "/table", out + "/checkpoint")
+
+
+def visits_by_inactivity(spark: SparkSession, location: str) -> DataFrame:
+    store = load_store(spark, location)
+    return visits.visits_by_gap(store.sessions, store.pageviews)
+
+
+def time_to_first_order(spark: SparkSession, location: str) -> DataFrame:
+    store = load_store(spark, location)
+    return survival.time_to_first_order(store.sessions, store.orders)
+
+
+def conversion_breaks(spark: SparkSession, location: str) -> DataFrame:
+    store = load_store(spark, location)
+    return breaks.conversion_breaks(facts.session_facts(store.sessions, store.orders))
+
+
+def conversion_change_drivers(spark: SparkSession, location: str) -> DataFrame:
+    store = load_store(spark, location)
+    return drivers.conversion_change_drivers(facts.session_facts(store.sessions, store.orders))
+
+
+def reconcile_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Write clean orders and their lines into the job's own folder, and those with faults beside them."""
+    store, out = load_store(spark, location), job_dir(spark, "reconcile_orders", location)
+    checked = publish(reconciliation.check_orders(store.orders, store.items), out + "/checks")
+    for name, rows in (("orders", store.orders), ("lines", store.items)):
+        clean, faulty = reconciliation.split_by_faults(rows, checked)
+        publish(clean, f"{out}/clean_{name}")
+        publish(faulty, f"{out}/quarantine_{name}")
+    return checked
+
+
+def visitor_profiles(spark: SparkSession, location: str) -> DataFrame:
+    """Write one profile per visitor into the job's own folder."""
+    store = load_store(spark, location)
+    table = profiles.visitor_profiles(store.sessions, store.orders, store.items, read_table(spark, location, "order_item_refunds"))
+    return publish(table, job_dir(spark, "visitor_profiles", location) + "/table")
+
+
+def revenue_by_all_cuts(spark: SparkSession, location: str) -> DataFrame:
+    return growth.revenue_by_all_cuts(load_store(spark, location))
+
+
+def page_importance(spark: SparkSession, location: str) -> DataFrame:
+    journeys, _ = clickstream.clean_journeys(load_store(spark, location).pageviews)
+    return navigation.page_importance(journeys)
+
+
+def frequent_page_paths(spark: SparkSession, location: str) -> DataFrame:
+    store = load_store(spark, location)
+    journeys, _ = clickstream.clean_journeys(store.pageviews)
+    return navigation.frequent_paths(journeys, store.orders)

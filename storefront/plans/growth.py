@@ -94,6 +94,20 @@ def channel_device_conversion(store: Store) -> DataFrame:
     )
 
 
+def revenue_by_all_cuts(store: Store) -> DataFrame:
+    """Sessions, orders and revenue for every combination of source, campaign and device, with all subtotals.
+
+    ``cut_by`` names the columns that a row is about, joined by commas; the others are NULL there. An
+    empty one marks the grand total. All cuts come from one pass: rows are folded to the full
+    combinations first and only those are expanded.
+    """
+    keys = ["utm_source", "utm_campaign", "device_type"]
+    totals = [F.sum(c).alias(c) for c in ("sessions", "orders", "revenue")]
+    folded = trends.grouped(_facts(store), keys, {"sessions": trends.sessions_in(), "orders": trends.orders_in(), "revenue": trends.revenue_in()}, {}, order=False)
+    cut_by = F.concat_ws(",", *(F.when(F.grouping(k) == 0, F.lit(k)) for k in keys))
+    return folded.cube(*keys).agg(cut_by.alias("cut_by"), *totals).select("cut_by", *keys, "sessions", "orders", F.col("revenue").cast("decimal(22,2)"))
+
+
 def products_sold(store: Store) -> DataFrame:
     return store.items.select("product_id").distinct()
 

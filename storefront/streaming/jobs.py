@@ -141,6 +141,34 @@ def daily_page_views(
     return _count_by_day(spark, source, "website_pageviews", base, checkpoint, files_per_batch, count, fields)
 
 
+def rolling_visitors(
+    spark: SparkSession, source: str, base: str, checkpoint: str, files_per_batch: int | None = None, days: int = 28, log2_size: int = 14
+) -> DataFrame:
+    """Sessions of each day, and estimated distinct visitors of it and the ``days`` - 1 calendar days before.
+
+    Each batch of sessions leaves one small summary for each of its days: a count and a sketch of its
+    visitors. Sketches merge, so late rows just add another, and no session is ever read again.
+    The standard error is 1.04 / sqrt(2 ** ``log2_size``), below 1%.
+    """
+    schema = T.StructType.fromDDL("day date, sessions bigint, visitors binary")
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day").agg(F.sum("sessions").alias("sessions"), F.hll_union_agg("visitors").alias("visitors"))
+
+    def summarise(batch: DataFrame, number: int) -> None:
+        sessions = batch.select("website_session_id", "user_id", F.to_date("created_at").alias("day")).distinct()
+        summary = sessions.groupBy("day").agg(F.count(F.lit(1)).alias("sessions"), F.hll_sketch_agg("user_id", log2_size).alias("visitors"))
+        versioned.write_version(summary, base, number)
+        versioned.merge_versions(spark, base, schema, number, fold)
+
+    run_batches(stream_table(spark, source, "website_sessions", files_per_batch), checkpoint, summarise)
+    # one row a day from here on
+    number = F.date_diff("day", F.lit("1970-01-01").cast("date"))
+    window = Window.orderBy(number).rangeBetween(1 - days, 0)
+    daily = fold(versioned.read_versions(spark, base, schema))
+    return daily.select("day", "sessions", F.hll_sketch_estimate(F.hll_union_agg("visitors").over(window)).alias("visitors"))
+
+
 def _pairs(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order with its session, if placed within a day of the session's start."""
     s = sessions.select("website_session_id", F.col("at").alias("session_at")).distinct()
