@@ -1,10 +1,10 @@
 """Find and remove training documents that repeat passages of benchmark items.
 
 Every block of documents is a shard with its own suffix array over words, and every suffix
-of every benchmark item is looked up in it by binary search. Only suffixes whose first words
-all occur in the benchmark can match, so only these are sorted. The benchmark is the small
-side: it is indexed in blocks of bounded size, each broadcast on its own, and the documents
-pass all blocks in one stage without a shuffle.
+of every benchmark item is looked up in it by binary search, to the depth of one window. Only
+suffixes whose first words all occur in the benchmark can match, so only these are sorted. The
+benchmark is the small side: it is indexed in blocks of bounded size, each broadcast on its own,
+and the documents pass all blocks in one stage without a shuffle.
 """
 
 from __future__ import annotations

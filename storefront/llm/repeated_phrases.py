@@ -1,10 +1,8 @@
-"""Remove phrases that an earlier document already has, by parsing texts against references.
+"""Remove phrases that an earlier document already has.
 
-The collection is cut into blocks in the order of document ids, and each block is a reference
-whose phrases of ``window`` words are indexed. Every document is parsed against all references
-before it, as in relative Lempel-Ziv: a factor is a run of words in which each phrase occurs in
-a reference. The phrases across the borders of factors are looked up like all others, so a
-repeat is found wherever it begins and whichever references it comes from.
+The collection is cut into blocks in the order of document ids, and every phrase of ``window``
+words is looked up, by its hash, among the phrases of all blocks up to its own. Words under any phrase
+that an earlier document has are removed, wherever the repeat begins and whichever documents it comes from.
 """
 
 from __future__ import annotations

@@ -1,14 +1,13 @@
 """Remove long strings that occur more than once anywhere in a collection.
 
-Suffixes are put in groups by a radix sort that starts with their most significant part and
-stops at the threshold length: groups that are equal to that depth are exactly the repeated
-strings. Three passes refine the groups, and what stands alone after one drops out of the next:
+Places whose next ``length`` bytes are equal are found by hashes, in three passes that refine groups
+of places; what stands alone after one pass drops out of the next:
 
-1. the anchor, the 32-byte string of lowest hash among the first ``length`` bytes, which equal
-   suffixes share;
-2. the stretch, all text of neighbouring suffixes with one anchor: a repeated stretch settles
+1. the anchor, the 32-byte string of lowest hash among the next ``length`` bytes, which equal
+   places share;
+2. the stretch, all text of neighbouring places with one anchor: a repeated stretch settles
    all of them with a single key;
-3. the full depth, for the suffixes at the borders of repeats and one copy of each stretch.
+3. the full depth, for the places at the borders of repeats and one copy of each stretch.
 
 The first two passes send about one key in 200 bytes and run together.
 """

@@ -111,9 +111,14 @@ def train(labelled: DataFrame, statistics: DataFrame, key_col: str = "url", max_
     return Pipeline(stages=stages).fit(sample.select(*names, "label"))
 
 
-def judge(pages: DataFrame, rules: list[tuple[str, str, str]], url_col: str = "url", key_col: str = "page_id") -> DataFrame:
+def judge(
+    pages: DataFrame, rules: list[tuple[str, str, str]], labels: DataFrame | None = None, url_col: str = "url", key_col: str = "page_id"
+) -> DataFrame:
     """(key, host, path, rule, verdict, spam_probability) of every page.
 
+    ``labels`` holds known URLs (``url`` and ``label``: 1 for spam, 0 for others; other rows are left out), which the trees learn from.
+    Without it they learn from the pages themselves, where words of :data:`SPAM_WORDS` in a host mark spam.
+
     The verdict is the fitting rule's, else ``block`` if the trees find spam more likely than
     not, else ``allow``. A null URL or one without ``://`` has neither host nor path and is
     judged by the trees like any other. If no URL can be labelled spam, the trees allow all.
@@ -121,7 +126,11 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]], url_col: str = "u
     url = F.col(url_col).cast("string")
     urls = pages.select(F.col(key_col).alias("key"), url.alias("url")).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     statistics = suffix_statistics(urls)
-    model = train(spam_labels(urls.where("url is not null")), statistics)
+    if labels is None:
+        known = spam_labels(urls.where("url is not null"))
+    else:
+        known = labels.where("url is not null and label in (0, 1)").select("url", F.col("label").cast("double")).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    model = train(known, statistics)
     ruled = match_rules(urls, rules)
     if model is None:
         scored = ruled.withColumn("spam_probability", F.lit(0.0))
