@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storefront.operators.products import distinct_orders
 
+
 def last_paid_touch(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order with its buyer's latest paid session at or before it, of any age; NULLs if there is none.
 
