@@ -20,6 +20,15 @@ from storefront.runtime import ensure_checkpoint_dir
 LINKS = "node bigint, `group` bigint"
 
 
+def _least_neighbour(edges: DataFrame) -> DataFrame:
+    """(node, least): the smallest group of each node.
+
+    Nodes are grouped wrapped in a struct, so that a join by node deals these rows out anew. Only then
+    can Spark split the other side where one node has very many neighbours.
+    """
+    return edges.groupBy(F.struct("node").alias("key")).agg(F.min("group").alias("least")).select("key.node", "least")
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """(node, group): each linked node with the smallest node of its connected group.
 
@@ -34,10 +43,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     before, now = None, state(edges)
     while now != before:
         turned = edges.select(F.col("group").alias("node"), F.col("node").alias("group"))
-        least = edges.unionByName(turned).groupBy("node").agg(F.min("group").alias("least")).select("node", F.least("node", "least").alias("least"))
+        least = _least_neighbour(edges.unionByName(turned)).select("node", F.least("node", "least").alias("least"))
         # every larger neighbour goes to the node's least one, then every smaller neighbour and the node itself
         wide = lower(edges.unionByName(turned).join(least, "node").where("`group` > node").select(F.col("group").alias("node"), F.col("least").alias("group")))
-        least = wide.groupBy("node").agg(F.min("group").alias("least"))
+        least = _least_neighbour(wide)
         pairs = wide.join(least, "node").select(F.explode(F.array("node", "group")).alias("node"), F.col("least").alias("group"))
         edges = lower(pairs).checkpoint()
         before, now = now, state(edges)
