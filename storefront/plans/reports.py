@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from storefront.functions import segments as seg
 from storefront.plans import growth, traffic
 from storefront.sources.store import Store
 
@@ -75,8 +77,22 @@ def run_reports(store: Store, reports: Mapping[str, Report], out_dir: str, paral
     return spark.createDataFrame(list(zip(names, rows)), "report string, rows bigint")
 
 
+def with_test_pageviews(store: Store, path: str) -> Store:
+    """The store with only those page views that the traffic analysis needs, written to ``path``.
+
+    These are all views of the landing-page test's cohort, and everyone's views of the pages under
+    test. Some fifteen reports build on them, so the whole table is read once instead of by each.
+    """
+    cohort = store.sessions.where(seg.paid(*traffic.COHORT) & seg.before("created_at", traffic.CUTOFF))
+    cohort = cohort.select("website_session_id", F.lit(True).alias("in_cohort"))
+    tested = F.col("pageview_url").isin([*traffic.LANDING_URLS, *traffic.BILLING_URLS])
+    views = store.pageviews.join(cohort, "website_session_id", "left").where(F.col("in_cohort") | tested)
+    views.select(store.pageviews.columns).write.mode("overwrite").parquet(path)
+    return replace(store, pageviews=store.pageviews.sparkSession.read.parquet(path))
+
+
 def traffic_analysis_report(store: Store, out_dir: str) -> DataFrame:
-    return run_reports(store, TRAFFIC_ANALYSIS, out_dir)
+    return run_reports(with_test_pageviews(store, f"{out_dir}/test_pageviews"), TRAFFIC_ANALYSIS, out_dir)
 
 
 def growth_analysis_report(store: Store, out_dir: str) -> DataFrame:

@@ -136,3 +136,12 @@ def test_report_runs_write_every_report(spark, shop, scratch):
         counts = run(store, scratch).collect()
         assert all(spark.read.parquet(f"{scratch}/{r.report}").count() == r.rows for r in counts)
         assert sorted(map(tuple, spark.read.parquet(f"{scratch}/{one}").collect())) == want
+
+
+def test_traffic_reports_share_one_pass_over_page_views(spark, shop, scratch):
+    store = load_store(spark, shop)
+    shared = reports.with_test_pageviews(store, f"{scratch}/views")
+    for name, report in reports.TRAFFIC_ANALYSIS.items():
+        got = report(shared)
+        assert not any("website_pageviews" in file for file in got.inputFiles()), name
+        assert sorted(map(str, got.collect())) == sorted(map(str, report(store).collect())), name
