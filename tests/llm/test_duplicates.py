@@ -250,20 +250,29 @@ def test_groups_of_similar_lines_match_brute_force(spark):
     assert {x.doc_id for x in found.where("n_removed = 0").select("row.doc_id").collect()} == kept
 
 
+def test_similar_lines_meet_among_many_that_share_their_frame(spark):
+    r = random.Random(17)
+    word = lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    frame, lines = [word() for _ in range(30)], []
+    for _ in range(150):
+        own = [word() for _ in range(16)]
+        lines += [" ".join([*frame, *words]) for words in (own, [w[:3] + "é" + w[4:] for w in own])]  # no 7 bytes of their own in common
+    found = remove_repeated_lines(spark.createDataFrame([(i, x, None, None, None) for i, x in enumerate(lines)], SCHEMA))
+    gone = {x.doc_id for x in found.where("n_removed = 1").select("row.doc_id").collect()}
+    assert all(i % 2 for i in gone)
+    assert len(gone) >= 0.85 * 150
+
+
 def test_meetings_in_large_buckets():
     r = np.random.default_rng(3)
     bucket = np.repeat([1, 2, 3, 4], [3, 1, 100, 5000])
     part = np.where(bucket == 3, r.integers(0, 4, len(bucket)) << 15, np.where(r.random(len(bucket)) < 0.9, 7 << 10, r.integers(0, 1 << 20, len(bucket))))
     place = np.sort(bucket << 20 | part).astype(np.uint64)
-    left, right = meetings(place)
+    left, right, crowd = meetings(place)
     bucket = np.sort(bucket)
     assert (bucket[left] == bucket[right]).all() and (left > right).all() and len(left) < 70 * len(place)
-    met = set(zip(left.tolist(), right.tolist(), strict=True))
-    for b in (1, 3):
-        rows = np.flatnonzero(bucket == b)
-        assert {(i, j) for i in rows for j in rows if i > j and (b == 1 or place[i] == place[j])} <= met
-    assert {i for i, _ in met} == set(range(len(place))) - {0, 3, 4, 104}  # all but the first of each bucket
-    assert max(Counter(j for _, j in met).values()) < 1000  # no line of the bucket of 5000 meets most others
+    assert Counter(zip(left.tolist(), right.tolist(), strict=True)) == Counter([(1, 0), (2, 0), (2, 1)])
+    assert crowd.tolist() == np.flatnonzero(bucket >= 3).tolist()  # whole, to be compared without a row for each pair
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_phrases, remove_repeated_strings, remove_repeated_lines, find_near_copies, drop_near_copies])
