@@ -35,3 +35,14 @@ def documents(seed: int = 1) -> list[tuple]:
     rows += [rows[0], rows[3], (rows[5][0], rows[6][1], "xx", "clash", 7), (None, rows[7][1], None, None, None), (None, "no id here", None, None, None)]
     r.shuffle(rows)
     return rows
+
+
+def framed_lines() -> list[str]:
+    """150 pairs of similar lines. All lines share their first 30 words, but are too different from those of other pairs."""
+    r = random.Random(17)
+    word = lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    frame, lines = [word() for _ in range(30)], []
+    for _ in range(150):
+        own = [word() for _ in range(16)]
+        lines += [" ".join([*frame, *words]) for words in (own, [w[:3] + "é" + w[4:] for w in own])]  # no 7 bytes of their own in common
+    return lines

@@ -14,7 +14,7 @@ from storefront.llm.near_copies import drop_near_copies, find_near_copies
 from storefront.llm.repeated_lines import edit_distance, meetings, most_edits, remove_repeated_lines
 from storefront.llm.repeated_phrases import remove_repeated_phrases
 from storefront.llm.repeated_strings import remove_repeated_strings
-from tests.llm.samples import SCHEMA, documents
+from tests.llm.samples import SCHEMA, documents, framed_lines
 
 LAST = 1 << 63
 
@@ -251,12 +251,7 @@ def test_groups_of_similar_lines_match_brute_force(spark):
 
 
 def test_similar_lines_meet_among_many_that_share_their_frame(spark):
-    r = random.Random(17)
-    word = lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6))
-    frame, lines = [word() for _ in range(30)], []
-    for _ in range(150):
-        own = [word() for _ in range(16)]
-        lines += [" ".join([*frame, *words]) for words in (own, [w[:3] + "é" + w[4:] for w in own])]  # no 7 bytes of their own in common
+    lines = framed_lines()
     found = remove_repeated_lines(spark.createDataFrame([(i, x, None, None, None) for i, x in enumerate(lines)], SCHEMA))
     gone = {x.doc_id for x in found.where("n_removed = 1").select("row.doc_id").collect()}
     assert all(i % 2 for i in gone)

@@ -9,8 +9,9 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from storefront.llm import queries
-from tests.llm.samples import documents
+from tests.llm.samples import documents, framed_lines
 
 
 def sha(data: str | bytes) -> str:
@@ -137,3 +138,11 @@ def test_urls(spark, folder):
         ("example.com", "", None),
     ]
     assert [found[i][3] for i in (0, 1, 2, 6)] == ["allow", "block", "allow", "block"]
+
+
+def test_corpus_drops_similar_lines_among_many_with_one_frame(spark, folder):
+    rows = [(i, line, len(line)) for i, line in enumerate(framed_lines())]
+    left = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint"), folder)
+    kept = {r.doc_id for r in left.select("doc_id").collect()}
+    assert set(range(0, 300, 2)) <= kept
+    assert len(kept) <= 150 + 0.15 * 150
