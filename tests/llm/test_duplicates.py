@@ -9,11 +9,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from storefront.llm.linked_groups import connected_groups, deal
+from storefront.llm.linked_groups import connected_groups, deal, explore
 from storefront.llm.near_copies import drop_near_copies, find_near_copies
-from storefront.llm.repeated_lines import edit_distance, meetings, most_edits, remove_repeated_lines
+from storefront.llm.repeated_lines import edit_distance, meetings, most_edits, remove_repeated_lines, similar_links
 from storefront.llm.repeated_phrases import remove_repeated_phrases
 from storefront.llm.repeated_strings import remove_repeated_strings
+from storefront.runtime import ensure_checkpoint_dir
 from tests.llm.samples import SCHEMA, documents, framed_lines
 
 LAST = 1 << 63
@@ -164,6 +165,47 @@ def test_most_edits_is_no_less_than_the_distance():
     assert most_edits("one two three", "one three") == 4
 
 
+def test_edit_distance_within_a_limit():
+    r = random.Random(4)
+    for _ in range(500):
+        a = "".join(r.choices("abcd", k=r.randint(1, 300)))
+        b = list(a)
+        for _ in range(r.randint(0, 90)):
+            at = r.randrange(len(b) + 1)
+            b[at : at + 1] = r.choice(["", "a", "bc"])
+        b, limit = "".join(b), r.randint(0, 120)
+        exact, found = edit_distance(a, b), edit_distance(a, b, limit)
+        assert found == exact if exact <= limit else limit < found
+
+
+def test_explore_leaves_what_is_joined_to_later_steps():
+    asked = []
+
+    def near(step):
+        def hits(i, others):
+            asked.extend((step, i, j) for j in others.tolist())
+            return abs(others - i) == 2 if step == 0 else others + i == 9
+
+        return hits
+
+    assert explore(8, near(0)).tolist() == [0, 1, 0, 1, 0, 1, 0, 1]
+    asked.clear()
+    assert explore(8, near(0), near(1)).tolist() == [0] * 8
+    assert not any(step and (i - j) % 2 == 0 for step, i, j in asked)
+
+
+def test_lines_that_share_a_passage_are_linked_by_edit_distance_only(spark):
+    r = random.Random(8)
+    word = lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randint(3, 8)))
+    passage = [word() for _ in range(40)]
+    lines = [" ".join([word() for _ in range(20)] + passage) for _ in range(60)]
+    lines.append(lines[0] + " more")
+    clusters = spark.createDataFrame([(i, 0) for i in range(61)], "node bigint, `group` bigint")
+    texts = spark.createDataFrame([(i, x.encode()) for i, x in enumerate(lines)], "node bigint, value binary")
+    ensure_checkpoint_dir(spark)
+    assert [sorted(x) for x in similar_links(clusters, texts, 80).collect()] == [[0, 60]]
+
+
 def test_repeated_lines(spark):
     long = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(150)) + " mill"
     rows = [
