@@ -9,9 +9,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from storefront.llm.linked_groups import connected_groups, deal, explore
+from storefront.llm.linked_groups import connected_groups, deal, explore, join_rest
 from storefront.llm.near_copies import drop_near_copies, find_near_copies
-from storefront.llm.repeated_lines import edit_distance, meetings, most_edits, remove_repeated_lines, similar_links
+from storefront.llm.repeated_lines import Characters, edit_distance, meetings, most_edits, remove_repeated_lines, similar_links
 from storefront.llm.repeated_phrases import remove_repeated_phrases
 from storefront.llm.repeated_strings import remove_repeated_strings
 from storefront.runtime import ensure_checkpoint_dir
@@ -178,6 +178,35 @@ def test_edit_distance_within_a_limit():
         assert found == exact if exact <= limit else limit < found
 
 
+def test_many_edit_distances_at_once():
+    r = random.Random(6)
+    for size in (0, 1, 63, 64, 65, 130, 700):
+        base = r.choices("abcdé ", k=size)
+        lines = ["".join(base)]
+        for _ in range(30):
+            line = base.copy()
+            for _ in range(r.randint(0, size // 3)):
+                at = r.randrange(len(line) + 1)
+                line[at : at + 1] = r.choice(["", "a", "bc"])
+            lines.append("".join(line + r.choices("abcdé ", k=r.choice([0, 0, 90]))))
+        left, right = (x.ravel() for x in np.indices((31, 31)))
+        limits = np.array([r.choice([20 * max(len(lines[i]), len(lines[j])) // 100, r.randint(0, 300)]) for i, j in zip(left, right, strict=True)])
+        expected = [edit_distance(lines[i], lines[j]) <= limit for i, j, limit in zip(left, right, limits, strict=True)]
+        assert Characters.of(lines).within(left, right, limits).tolist() == expected
+
+
+def test_join_rest_compares_many_pairs_in_one_call_and_none_within_a_group():
+    calls = []
+
+    def linked(left, right):
+        calls.append(list(zip(left.tolist(), right.tolist(), strict=True)))
+        return left + right == 7
+
+    first, ends = np.array([0, 0, 2, 3, 4, 4, 6, 6]), np.array([6] * 6 + [8] * 2)
+    assert join_rest(first, ends, lambda i, others: others != 3, linked).tolist() == [0, 0, 2, 2, 2, 2, 6, 6]
+    assert calls == [[(0, 2), (0, 4), (0, 5), (1, 2), (1, 4), (1, 5), (2, 4), (2, 5), (3, 4), (3, 5)]]
+
+
 def test_explore_leaves_what_is_joined_to_later_steps():
     asked = []
 
