@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from storefront.llm.linked_groups import connected_groups, deal, explore, join_rest
+from storefront.llm.linked_groups import connected_groups, deal, explore, join_pairs
 from storefront.llm.near_copies import drop_near_copies, find_near_copies
 from storefront.llm.repeated_lines import Characters, edit_distance, meetings, most_edits, remove_repeated_lines, similar_links
 from storefront.llm.repeated_phrases import remove_repeated_phrases
@@ -180,7 +180,7 @@ def test_edit_distance_within_a_limit():
 
 def test_many_edit_distances_at_once():
     r = random.Random(6)
-    for size in (0, 1, 63, 64, 65, 130, 700):
+    for size in (0, 1, 30, 63, 64, 65, 130, 700):
         base = r.choices("abcdé ", k=size)
         lines = ["".join(base)]
         for _ in range(30):
@@ -195,7 +195,7 @@ def test_many_edit_distances_at_once():
         assert Characters.of(lines).within(left, right, limits).tolist() == expected
 
 
-def test_join_rest_compares_many_pairs_in_one_call_and_none_within_a_group():
+def test_join_pairs_compares_many_pairs_in_one_call_and_none_within_a_group():
     calls = []
 
     def linked(left, right):
@@ -203,7 +203,7 @@ def test_join_rest_compares_many_pairs_in_one_call_and_none_within_a_group():
         return left + right == 7
 
     first, ends = np.array([0, 0, 2, 3, 4, 4, 6, 6]), np.array([6] * 6 + [8] * 2)
-    assert join_rest(first, ends, lambda i, others: others != 3, linked).tolist() == [0, 0, 2, 2, 2, 2, 6, 6]
+    assert join_pairs(first, ends, np.arange(8), lambda i, others: others != 3, linked).tolist() == [0, 0, 2, 2, 2, 2, 6, 6]
     assert calls == [[(0, 2), (0, 4), (0, 5), (1, 2), (1, 4), (1, 5), (2, 4), (2, 5), (3, 4), (3, 5)]]
 
 
