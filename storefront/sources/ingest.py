ingest_pageviews: work out distinct rows and conflicting keys once

Symptom: The clean ingest read the extract four times and shuffled its rows anew for the clean table and for the quarantine.
Evidence: On 0.07 GB of page views 28.1 million rows were read (5.6 million of them when reading the result back), 588 MB of shuffle written and 716 MB read. The distinct over all columns ran twice, and rows were shuffled again to find those with conflicting keys.
Fix: Keep the distinct rows and the conflicting keys on disk until both tables are written. The keys are complete before they are joined, so Spark sends them to the rows if they are few. The quarantine takes one scan instead of three.
Effect: at 1 GB of input CPU 1102 -> 833 s, shuffle 6.36 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 4.68 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5002 -> 2696 s, shuffle 38.25 -> 10.56 GB, spill 0.00 -> 0.00 GB, read 22.66 -> 28.07 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2245 -> 1322 s, shuffle 21.01 -> 5.42 GB, spill 9.98 -> 4.99 GB, read 3.74 -> 5.35 GB, longest task 38 -> 42 s, peak JVM execution memory of a task 1355 -> 1141 MB.

@@ -8,8 +8,11 @@ input leaves the same rows, and a crash leaves the tables of the run before.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +27,27 @@ class IngestResult:
     quarantine: DataFrame
 
 
-def split_rows(raw: DataFrame, key: str, time_col: str) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with a ``reason`` column) of a conformed extract."""
-    missing = raw.where(F.col(key).isNull() | F.col(time_col).isNull()).withColumn(
-        "reason", F.lit("null key or time")
-    )
-    present = raw.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-    rows = present.distinct()
-    conflicting = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
-    clean = rows.join(conflicting, key, "left_anti").select(*raw.columns)
-    conflicts = present.join(conflicting, key, "left_semi").withColumn("reason", F.lit("conflicting rows"))
-    return clean, missing.unionByName(conflicts)
+@contextmanager
+def split_rows(raw: DataFrame, key: str, time_col: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """(clean rows, quarantined rows with a ``reason`` column) of a conformed extract.
+
+    Both follow from the distinct rows and the conflicting keys, which are worked out once and kept on
+    disk until the block ends. As the keys are complete before they are joined, Spark knows how many
+    there are: few go to the rows, and only many make it shuffle the rows again. Spark does not merge
+    small partitions of rows that it keeps, so clean rows get at most as many as the extract has.
+    """
+    incomplete = F.col(key).isNull() | F.col(time_col).isNull()
+    rows = raw.where(~incomplete).distinct().persist(StorageLevel.DISK_ONLY)
+    conflicting = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key).persist(StorageLevel.DISK_ONLY)
+    try:
+        conflicting.count()
+        clean = rows.join(conflicting, key, "left_anti").select(*raw.columns).coalesce(raw.rdd.getNumPartitions())
+        reason = F.when(incomplete, "null key or time").when(F.col("conflicts"), "conflicting rows")
+        marked = raw.join(conflicting.withColumn("conflicts", F.lit(True)), key, "left").select(*raw.columns, reason.alias("reason"))
+        yield clean, marked.where(F.col("reason").isNotNull())
+    finally:
+        conflicting.unpersist()
+        rows.unpersist()
 
 
 def ingest_table(
@@ -51,5 +64,5 @@ def ingest_table(
     """
     schema, key, time_col = TABLES[table]
     raw = conform(spark.read.parquet(source), schema, table)
-    clean, quarantine = split_rows(raw, key, time_col)
-    return IngestResult(publish(clean, out_path), publish(quarantine, quarantine_path))
+    with split_rows(raw, key, time_col) as (clean, quarantine):
+        return IngestResult(publish(clean, out_path), publish(quarantine, quarantine_path))

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from storefront.sources.ingest import ingest_table
+from storefront.sources.ingest import ingest_table, split_rows
 from storefront.sources.schemas import SESSIONS
 from storefront.sources.store import SchemaMismatch
 
@@ -42,6 +42,27 @@ def test_clean_rows_and_quarantine(spark, scratch):
     assert result.clean.columns == [f.name for f in SESSIONS.fields]
 
 
+def test_quarantine_keeps_every_copy(spark, scratch):
+    # made-up rows: a key without time in one row, and conflicting in the others, one of them sent three times
+    other = (*ROWS[0][:2], 11, *ROWS[0][3:])
+    rows = [ROWS[0], other, other, other, (1, None, *ROWS[0][2:]), ROWS[6], ROWS[6], ROWS[4], ROWS[4]]
+    result = ingest_table(spark, _write(spark, scratch, rows, SESSIONS), "website_sessions", scratch + "/o", scratch + "/q")
+    assert [tuple(r) for r in result.clean.collect()] == [ROWS[6]]
+    got = sorted((r["website_session_id"] or 0, r["user_id"], r["reason"]) for r in result.quarantine.collect())
+    missing, conflict = "null key or time", "conflicting rows"
+    assert got == [(0, 30, missing), (0, 30, missing), (1, 10, conflict), (1, 10, missing), *[(1, 11, conflict)] * 3]
+
+
+def test_distinct_rows_are_worked_out_once(spark, scratch):
+    raw = spark.read.parquet(_write(spark, scratch, ROWS, SESSIONS))
+    with split_rows(raw, "website_session_id", "created_at") as tables:
+        plans = [table._jdf.queryExecution() for table in tables]
+        leaves = [plan.optimizedPlan().collectLeaves() for plan in plans]
+        names = [[found.apply(i).nodeName().split()[0] for i in range(found.size())] for found in leaves]
+        assert names == [["InMemoryRelation", "InMemoryRelation"], ["LogicalRelation", "InMemoryRelation"]]
+        assert all("BroadcastHashJoin" in plan.executedPlan().toString() for plan in plans)
+
+
 def test_rerun_leaves_same_table(spark, scratch):
     src = _write(spark, scratch, ROWS, SESSIONS)
     first = sorted(tuple(r) for r in ingest_table(spark, src, "website_sessions", scratch + "/o", scratch + "/q").clean.collect())
