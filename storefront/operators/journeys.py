@@ -64,41 +64,42 @@ def transitions(pageviews: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
 
     Columns: ``website_session_id, from_url, to_url``. Views are windowed per session and
     id bucket (``id div bucket_size``), so no window group exceeds ``bucket_size`` distinct
-    views however long the session. The same window pass marks the first and last view of
-    each bucket; ordered by id within the session, each bucket's last view is followed by
-    the next bucket's first, which recovers the pairs that cross a bucket boundary from at
-    most two rows per bucket. Resent copies are folded first by a partial aggregate, so
-    even a view resent millions of times adds one row to its window group.
+    views however long the session. They are dealt out once for both kinds of pairs: those
+    within a bucket, and those that cross into the session's next bucket. For the latter, one
+    row per bucket is enough, with the bucket's first and last URL. Resent copies are folded
+    first by a partial aggregate, so even a view resent millions of times adds one row to its
+    window group.
     """
+    bucket = F.floor(F.col("website_pageview_id") / F.lit(bucket_size))
     views = (
         pageviews.select("website_session_id", "website_pageview_id", "pageview_url")
         .distinct()
-        .withColumn("bucket", F.floor(F.col("website_pageview_id") / F.lit(bucket_size)))
+        .repartition("website_session_id", bucket)
+        .withColumn("bucket", bucket)
     )
     w = Window.partitionBy("website_session_id", "bucket").orderBy("website_pageview_id")
-    marked = views.select(
+    inner = views.select(
         "website_session_id",
-        "website_pageview_id",
         F.col("pageview_url").alias("from_url"),
         F.lead("pageview_url").over(w).alias("to_url"),
-        F.lead("website_pageview_id").over(w).isNull().alias("last_in_bucket"),
-        F.lag("website_pageview_id").over(w).isNull().alias("first_in_bucket"),
+        F.lead("website_pageview_id").over(w).alias("next_id"),
     )
-    inner = marked.where(~F.col("last_in_bucket")).select("website_session_id", "from_url", "to_url")
-    ends = marked.where(F.col("first_in_bucket") | F.col("last_in_bucket"))
-    wb = Window.partitionBy("website_session_id").orderBy("website_pageview_id")
-    across = (
-        ends.select(
-            "website_session_id",
-            "from_url",
-            "last_in_bucket",
-            F.lead("from_url").over(wb).alias("to_url"),
-            F.lead("website_pageview_id").over(wb).alias("next_id"),
-        )
-        .where(F.col("last_in_bucket") & F.col("next_id").isNotNull())
-        .select("website_session_id", "from_url", "to_url")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = views.select(
+        "website_session_id",
+        F.first("website_pageview_id").over(so_far).alias("first_id"),
+        F.first("pageview_url").over(so_far).alias("first_url"),
+        F.col("pageview_url").alias("from_url"),
+        F.lead(F.lit(True)).over(w).isNull().alias("last_in_bucket"),
+    ).where("last_in_bucket")
+    wb = Window.partitionBy("website_session_id").orderBy("first_id")
+    across = buckets.select(
+        "website_session_id",
+        "from_url",
+        F.lead("first_url").over(wb).alias("to_url"),
+        F.lead("first_id").over(wb).alias("next_id"),
     )
-    return inner.unionByName(across)
+    return inner.unionByName(across).where(F.col("next_id").isNotNull()).drop("next_id")
 
 
 def transition_counts(pageviews: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from storefront import jobs
-from storefront.operators import propensity
+from storefront.operators import journeys, propensity
 from storefront.operators.attribution import channel_label
 from storefront.operators.facts import session_facts
 from storefront.operators.propensity import session_features
@@ -32,6 +32,14 @@ def test_transitions_across_small_buckets_match_sql(spark):
     assert same_rows([tuple(r) for r in got.collect()], rows_of(want)) is None
 
 
+def test_transitions_keep_rows_without_session_url_or_id(spark):
+    # made-up views: (id, session, url), one sent twice, with ids in three buckets
+    views = [(1, 1, "/a"), (2, 1, "/b"), (2, 1, "/b"), (9, 1, None), (None, 1, "/z"), (3, None, "/a"), (4, None, "/b"), (5, 2, "/a")]
+    pageviews = spark.createDataFrame(views, "website_pageview_id bigint, website_session_id bigint, pageview_url string")
+    got = sorted(map(tuple, journeys.transition_counts(pageviews, bucket_size=3).collect()))
+    assert got == [("/a", "/b", 2, 2), ("/b", None, 1, 1), ("/z", "/a", 1, 1)]
+
+
 def test_approx_visitors_within_five_percent(spark, store):
     got = {(r.yr, r.months): r for r in audience.approx_monthly_visitors(store).collect()}
     exact = (
