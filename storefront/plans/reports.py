traffic_analysis_report: read only the sessions and page views it covers

Symptom: The twenty traffic reports together read 99.8 million rows of a 0.1 GB shop, most of them only to drop them.
Evidence: Each report read all sessions, many of them twice, though none looks past the cutoff date. The page views kept for the reports held everyone's views of the tested pages at any time, 2.26 million rows.
Fix: Write the sessions before the cutoff once, for all reports. Of page views outside the landing-page test's cohort, keep only the view that began the test and those of billing pages while these were compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1179 -> 709 s, shuffle 3.36 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 2.62 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 672 -> 205 MB; at 6 GB of input CPU 4255 -> 2087 s, shuffle 20.33 -> 10.29 GB, spill 2.66 -> 0.00 GB, read 56.53 -> 16.05 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 1716 -> 673 MB; with hot keys, at 1 GB of input CPU 1204 -> 744 s, shuffle 6.84 -> 0.79 GB, spill 0.39 -> 0.00 GB, read 8.99 -> 2.52 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 940 -> 436 MB.

@@ -77,21 +77,34 @@ def run_reports(store: Store, reports: Mapping[str, Report], out_dir: str, paral
     return spark.createDataFrame(list(zip(names, rows)), "report string, rows bigint")
 
 
+def with_early_sessions(store: Store, path: str) -> Store:
+    """The store with only the sessions that the traffic analysis covers, written to ``path``.
+
+    All its reports look at sessions before the cutoff, and most of them read the table twice.
+    """
+    store.sessions.where(seg.before("created_at", traffic.CUTOFF)).write.mode("overwrite").parquet(path)
+    return replace(store, sessions=store.sessions.sparkSession.read.parquet(path))
+
+
 def with_test_pageviews(store: Store, path: str) -> Store:
     """The store with only those page views that the traffic analysis needs, written to ``path``.
 
-    These are all views of the landing-page test's cohort, and everyone's views of the pages under
-    test. Some fifteen reports build on them, so the whole table is read once instead of by each.
+    These are all views of the landing-page test's cohort, the view with which that test began, and
+    everyone's views of the billing pages while these were compared. Some fifteen reports build on
+    them, so the whole table is read for them here instead of by each.
     """
     cohort = store.sessions.where(seg.paid(*traffic.COHORT) & seg.before("created_at", traffic.CUTOFF))
     cohort = cohort.select("website_session_id", F.lit(True).alias("in_cohort"))
-    tested = F.col("pageview_url").isin([*traffic.LANDING_URLS, *traffic.BILLING_URLS])
-    views = store.pageviews.join(cohort, "website_session_id", "left").where(F.col("in_cohort") | tested)
+    began = F.col("website_pageview_id") == traffic.experiment_first_pageview(store).scalar()
+    compared = seg.between("created_at", *traffic.BILLING_WINDOW) | seg.between("created_at", *traffic.BILLING_RECENT)
+    billing = F.col("pageview_url").isin(list(traffic.BILLING_URLS)) & compared
+    views = store.pageviews.join(cohort, "website_session_id", "left").where(F.col("in_cohort") | began | billing)
     views.select(store.pageviews.columns).write.mode("overwrite").parquet(path)
     return replace(store, pageviews=store.pageviews.sparkSession.read.parquet(path))
 
 
 def traffic_analysis_report(store: Store, out_dir: str) -> DataFrame:
+    store = with_early_sessions(store, f"{out_dir}/early_sessions")
     return run_reports(with_test_pageviews(store, f"{out_dir}/test_pageviews"), TRAFFIC_ANALYSIS, out_dir)
 
 

@@ -3,8 +3,9 @@
 import pytest
 
 from storefront import jobs
-from storefront.plans import reports
+from storefront.plans import reports, traffic
 from storefront.sources.store import load_store
+from tests.conftest import data_dir
 from tests.shop_fixture import write_shop
 
 
@@ -145,3 +146,18 @@ def test_traffic_reports_share_one_pass_over_page_views(spark, shop, scratch):
         got = report(shared)
         assert not any("website_pageviews" in file for file in got.inputFiles()), name
         assert sorted(map(str, got.collect())) == sorted(map(str, report(store).collect())), name
+
+
+@pytest.mark.parametrize("folder", ["shop", "odd"])
+def test_traffic_reports_read_only_what_they_cover(spark, shop, scratch, folder):
+    store = load_store(spark, shop if folder == "shop" else data_dir(folder))
+    small = reports.with_test_pageviews(reports.with_early_sessions(store, f"{scratch}/sessions"), f"{scratch}/views")
+    for name, report in reports.TRAFFIC_ANALYSIS.items():
+        got = report(small)
+        assert not any("website_" in file for file in got.inputFiles()), name
+        assert sorted(map(str, got.collect())) == sorted(map(str, report(store).collect())), name
+    # everyone's views of the tested pages, but for the first, only matter while billing pages are compared
+    first = traffic.experiment_first_pageview(store).first()[0]
+    cohort = small.sessions.where("utm_source = 'gsearch' and utm_campaign = 'nonbrand'")
+    others = small.pageviews.join(cohort, "website_session_id", "left_anti").where(f"website_pageview_id != {first}")
+    assert {r.pageview_url for r in others.select("pageview_url").distinct().collect()} <= set(traffic.BILLING_URLS)
